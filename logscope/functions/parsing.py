@@ -45,6 +45,20 @@ _PREFIX_RE = re.compile(r"([0-9]+)(?:-([0-9]+)(?:-([0-9]+)(?: ([0-9]+)(?::([0-9]
 GRAIN_BY_PARTS = {1: "year", 2: "month", 3: "day", 4: "hour", 5: "minute", 6: "second"}
 
 
+# ------------------------------------------------------------------- plan shape
+
+
+def with_fenced_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` through a one-row generator.
+
+    A filter on a generated column cannot be pushed below the generator, so
+    the optimizer keeps one evaluation of each (possibly large) parsing
+    expression instead of copying it into every later predicate.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 # --------------------------------------------------------------------------- lines
 
 
@@ -76,9 +90,8 @@ def _u32_or_zero(part: Column) -> Column:
     leading zeros, leaving at most ten significant digits to compare with the
     largest u32.
     """
-    digits = F.regexp_extract(part, _U32_DIGITS, 1)
-    value = digits.try_cast("long")
-    return F.when((digits != "") & (value <= _U32_MAX), value).otherwise(F.lit(0).cast("long"))
+    value = F.regexp_extract(part, _U32_DIGITS, 1).try_cast("long")
+    return F.coalesce(F.when(value <= _U32_MAX, value), F.lit(0).cast("long"))
 
 
 def with_lenient_epoch_seconds(df: DataFrame, raw_time: str, out: str = "ts_sec") -> DataFrame:
@@ -158,13 +171,20 @@ def with_prefix_bounds(
     grain_map = F.create_map(*[x for n, g in GRAIN_BY_PARTS.items() for x in (F.lit(n), F.lit(g))])
     staged = staged.select(
         "*",
-        F.when(ok, F.element_at(grain_map, n_parts)).alias(grain_name),
-        F.when(ok, epoch_seconds(y, m, d, hh, mi, ss)).alias(lbound_name),
-        F.when(~ok, F.lit("bad_prefix")).alias(error_name),
+        F.when(ok, F.element_at(grain_map, n_parts)).alias("_grain"),
+        F.when(ok, epoch_seconds(y, m, d, hh, mi, ss)).alias("_lbound"),
     )
-    staged = staged.withColumn(ubound_name, period_end(F.col(lbound_name), F.col(grain_name), fixed_year))
     temps = ["_matched"] + [f"_t{g}" for g in range(1, 7)] + [f"_n{g}" for g in range(1, 7)]
-    return staged.drop(*temps)
+    fenced = with_fenced_columns(
+        staged,
+        {
+            grain_name: F.col("_grain"),
+            lbound_name: F.col("_lbound"),
+            ubound_name: period_end(F.col("_lbound"), F.col("_grain"), fixed_year),
+            error_name: F.when(F.col("_grain").isNull(), F.lit("bad_prefix")),
+        },
+    )
+    return fenced.drop(*temps, "_grain", "_lbound")
 
 
 @dataclass(frozen=True)

@@ -49,15 +49,12 @@ def is_valid_date(y: Column, m: Column, d: Column) -> Column:
 
 
 def days_from_civil(y, m, d) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date (exact integers)."""
-    y, m, d = _col(y).cast("long"), _col(m).cast("long"), _col(d).cast("long")
-    y2 = y - F.when(m <= 2, 1).otherwise(0)
-    yoe = F.pmod(y2, F.lit(400))
-    era = ((y2 - yoe) / 400).cast("long")
-    mp = F.pmod(m + 9, F.lit(12))
-    doy = F.floor((mp * 153 + 2) / 5) + d - 1
-    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
-    return era * 146_097 + doe - 719_468
+    """Days since 1970-01-01 of a proleptic Gregorian date.
+
+    Only call on a checked date (see :func:`is_valid_date`): under ANSI mode an
+    impossible date raises, so callers guard it with ``when``.
+    """
+    return F.unix_date(F.make_date(_col(y).cast("int"), _col(m).cast("int"), _col(d).cast("int"))).cast("long")
 
 
 def epoch_seconds(y, m, d, hh=0, mi=0, ss=0) -> Column:

@@ -208,9 +208,11 @@ def distinct_keys_trailing(log: DataFrame, days: int = 7, ts: str = "ts_sec", ke
     if span[0] is None:
         return spark.createDataFrame([], f"day date, distinct_keys_{suffix} long, hits_{suffix} long")
     first, last = int(span[0]), int(span[1])
-    spread = day_keys.select(
-        (F.col("_day") + F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).alias("_target"), "key", "_hits"
-    ).where(F.col("_target") <= last)
+    spread = (
+        day_keys.select("_day", "key", "_hits", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset"))
+        .select((F.col("_day") + F.col("_offset")).alias("_target"), "key", "_hits")
+        .where(F.col("_target") <= last)
+    )
     windowed = spread.groupBy("_target").agg(
         F.count(F.lit(1)).alias("_distinct"), F.sum("_hits").alias("_hits")
     )

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.functions.parsing import key_field, line_text, time_field, with_lenient_epoch_seconds
+from logscope.functions.parsing import (
+    key_field,
+    line_text,
+    time_field,
+    with_fenced_columns,
+    with_lenient_epoch_seconds,
+)
 
 REJECT_REASONS = ("bad_utf8", "missing_key", "bad_time")
 
@@ -48,16 +54,6 @@ def parse_times(df: DataFrame, raw_time: str = "raw_time", out: str = "ts_sec")
     return with_lenient_epoch_seconds(df, raw_time, out)
 
 
-def _materialize(df: DataFrame, column: str, expr: F.Column) -> DataFrame:
-    """Add ``column`` through a one-row generator.
-
-    Filters on a generated column cannot be pushed below the generator, so the
-    optimizer keeps one copy of ``expr`` instead of inlining the whole parse
-    into every later predicate.
-    """
-    return df.select("*", F.inline(F.array(F.struct(expr.alias(column)))))
-
-
 def parse_log(lines: DataFrame, line: str = "line") -> DataFrame:
     """Read, time-parse and judge every line.
 
@@ -65,11 +61,11 @@ def parse_log(lines: DataFrame, line: str = "line") -> DataFrame:
     ``reason`` (null for a valid line; otherwise ``bad_utf8``, ``missing_key``
     or ``bad_time``, tested in that order).
     """
-    texts = _materialize(lines, "_text", line_text(F.col(line)))
+    texts = with_fenced_columns(lines, {"_text": line_text(F.col(line))})
     split = texts.select(
         "*", time_field(F.col("_text")).alias("raw_time"), key_field(F.col("_text")).alias("key")
     )
-    timed = _materialize(parse_times(split, out="_ts"), "ts_sec", F.col("_ts")).drop("_ts")
+    timed = with_fenced_columns(parse_times(split, out="_ts"), {"ts_sec": F.col("_ts")}).drop("_ts")
     reason = (
         F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
         .when(F.col("key").isNull(), F.lit("missing_key"))
