@@ -19,9 +19,20 @@ from logscope.sources.events import floor_epoch_seconds
 LATE_AFTER_SECONDS = 600
 
 
+def earliest_delivery(*columns: str) -> F.Column:
+    """Aggregate picking the delivery with the smallest ``arrived_at``.
+
+    Among deliveries landing at the same instant the most complete one wins
+    (non-null values first), then the smallest values, so the choice is
+    deterministic.
+    """
+    completeness = [F.col(c).isNull().alias(f"_{c}_missing") for c in columns]
+    return F.min(F.struct(F.col("arrived_at"), *completeness, *[F.col(c) for c in columns]))
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its earliest delivery, plus ``deliveries`` (all rows of the id)."""
-    first = F.min(F.struct("arrived_at", "event_time", "key", "collector")).alias("_first")
+    first = earliest_delivery("event_time", "key", "collector").alias("_first")
     grouped = events.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("deliveries"))
     return grouped.select(
         "event_id",

@@ -213,9 +213,8 @@ def distinct_keys_trailing(log: DataFrame, days: int = 7, ts: str = "ts_sec", ke
         .select((F.col("_day") + F.col("_offset")).alias("_target"), "key", "_hits")
         .where(F.col("_target") <= last)
     )
-    windowed = spread.groupBy("_target").agg(
-        F.count(F.lit(1)).alias("_distinct"), F.sum("_hits").alias("_hits")
-    )
+    per_key = spread.groupBy("_target", "key").agg(F.sum("_hits").alias("_hits"))
+    windowed = per_key.groupBy("_target").agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_hits").alias("_hits"))
     calendar = spark.range(first, last + 1).withColumnRenamed("id", "_target")
     filled = calendar.join(windowed, "_target", "left")
     return filled.select(
