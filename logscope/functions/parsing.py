@@ -23,14 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.times import (
+    FIXED_YEAR_SECONDS,
     MAX_YEAR,
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     SECONDS_PER_MINUTE,
     days_from_civil_int,
-    epoch_seconds,
-    is_valid_date,
-    period_end,
 )
 
 # An unsigned decimal as the loader accepts it: ASCII digits, optional leading '+';
@@ -60,38 +58,60 @@ def with_fenced_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- lines
+#
+# The row-level rules are written as Spark SQL expression text: one call per
+# projection builds the whole expression on the JVM side, which keeps plan
+# construction fast, and the staged projections keep generated code small.
 
+# ``_U32_DIGITS`` and ``PREFIX_PATTERN`` as SQL string literals (backslashes doubled).
+_U32_SQL = "'" + _U32_DIGITS.replace("\\", "\\\\") + "'"
+_PREFIX_SQL = "'" + PREFIX_PATTERN.replace("\\", "\\\\") + "'"
 
-def strip_carriage_return(text: Column) -> Column:
-    """Drop one trailing ``\\r`` (CRLF files read with a ``\\n`` separator)."""
-    return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def line_text(line: Column) -> Column:
+
+def line_text(line: str) -> Column:
     """The line's text without one trailing CR, or null when its bytes are not UTF-8."""
-    text = line.cast("string")
-    return F.when(F.is_valid_utf8(text), strip_carriage_return(text))
+    t = f"CAST({_q(line)} AS STRING)"
+    return F.expr(
+        f"CASE WHEN is_valid_utf8({t}) THEN "
+        f"CASE WHEN endswith({t}, '\\r') THEN substr({t}, 1, length({t}) - 1) ELSE {t} END END"
+    )
 
 
-def time_field(text: Column) -> Column:
+def time_field(text: str) -> Column:
     """Text before the first tab (the whole text when there is none)."""
-    return F.substring_index(text, "\t", 1)
+    return F.expr(f"substring_index({_q(text)}, '\\t', 1)")
 
 
-def key_field(text: Column) -> Column:
+def key_field(text: str) -> Column:
     """Text between the first and second tab; null when the line has no tab."""
-    return F.when(F.instr(text, "\t") > 0, F.get(F.split(text, "\t", 3), 1))
+    t = _q(text)
+    return F.expr(f"CASE WHEN instr({t}, '\\t') > 0 THEN get(split({t}, '\\t', 3), 1) END")
 
 
-def _u32_or_zero(part: Column) -> Column:
+def _u32_or_zero_sql(part: str) -> str:
     """A date/time component as the loader reads it: its u32 value, else 0.
 
     One pattern both checks the text (ASCII digits, optional '+') and drops
     leading zeros, leaving at most ten significant digits to compare with the
     largest u32.
     """
-    value = F.regexp_extract(part, _U32_DIGITS, 1).try_cast("long")
-    return F.coalesce(F.when(value <= _U32_MAX, value), F.lit(0).cast("long"))
+    value = f"try_cast(regexp_extract({part}, {_U32_SQL}, 1) AS BIGINT)"
+    return f"coalesce(CASE WHEN {value} <= {_U32_MAX} THEN {value} END, 0L)"
+
+
+def _valid_date_sql(y: str, m: str, d: str) -> str:
+    leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
+    month_days = f"CASE WHEN {m} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END WHEN {m} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    return f"({y} BETWEEN 0 AND {MAX_YEAR} AND {m} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {month_days})"
+
+
+def _epoch_sql(y: str, m: str, d: str, hh: str, mi: str, ss: str) -> str:
+    day = f"CAST(unix_date(make_date(CAST({y} AS INT), CAST({m} AS INT), CAST({d} AS INT))) AS BIGINT)"
+    return f"({day} * {SECONDS_PER_DAY} + {hh} * {SECONDS_PER_HOUR} + {mi} * {SECONDS_PER_MINUTE} + {ss})"
 
 
 def with_lenient_epoch_seconds(df: DataFrame, raw_time: str, out: str = "ts_sec") -> DataFrame:
@@ -100,45 +120,50 @@ def with_lenient_epoch_seconds(df: DataFrame, raw_time: str, out: str = "ts_sec"
     The text is split once and each component parsed once, in successive
     projections, so the generated code stays small.
     """
-    tokens = F.split(F.col(raw_time), " ", -1)
-    time_token = F.get(tokens, 1)
+    raw = _q(raw_time)
+    tokens = f"split({raw}, ' ', -1)"
     staged = df.select(
         "*",
-        F.split(F.get(tokens, 0), "-", -1).alias("_date_parts"),
-        F.when(time_token.isNull(), F.array(F.lit("0"), F.lit("0"), F.lit("0")))
-        .otherwise(F.split(time_token, ":", -1))
-        .alias("_time_parts"),
+        F.expr(f"split(get({tokens}, 0), '-', -1)").alias("_date_parts"),
+        F.expr(
+            f"CASE WHEN get({tokens}, 1) IS NULL THEN array('0', '0', '0') ELSE split(get({tokens}, 1), ':', -1) END"
+        ).alias("_time_parts"),
     )
     parts = [("_y", "_date_parts", 0), ("_m", "_date_parts", 1), ("_d", "_date_parts", 2)]
     parts += [("_hh", "_time_parts", 0), ("_mi", "_time_parts", 1), ("_ss", "_time_parts", 2)]
-    staged = staged.select(
-        "*",
-        *[_u32_or_zero(F.get(F.col(arr), i)).alias(name) for name, arr, i in parts],
-    )
-    y, m, d, hh, mi, ss = (F.col(name) for name, _, _ in parts)
+    staged = staged.select("*", *[F.expr(_u32_or_zero_sql(f"get({arr}, {i})")).alias(name) for name, arr, i in parts])
     ok = (
-        F.col(raw_time).isNotNull()
-        & (F.size("_date_parts") >= 3)
-        & (F.size("_time_parts") >= 3)
-        & is_valid_date(y, m, d)
-        & (hh <= 23)
-        & (mi <= 59)
-        & (ss <= 59)
+        f"{raw} IS NOT NULL AND size(_date_parts) >= 3 AND size(_time_parts) >= 3 "
+        f"AND {_valid_date_sql('_y', '_m', '_d')} AND _hh <= 23 AND _mi <= 59 AND _ss <= 59"
     )
+    value = F.expr(f"CASE WHEN {ok} THEN {_epoch_sql('_y', '_m', '_d', '_hh', '_mi', '_ss')} END")
     temps = ["_date_parts", "_time_parts"] + [name for name, _, _ in parts]
-    return staged.withColumn(out, F.when(ok, epoch_seconds(y, m, d, hh, mi, ss))).drop(*temps)
+    return staged.withColumn(out, value).drop(*temps)
 
 
 # ------------------------------------------------------------------------ prefixes
 
 
-def _prefix_part(text: Column) -> Column:
-    digits = F.regexp_replace(text, "^0*", "")
+def _prefix_part_sql(text: str) -> str:
+    digits = f"regexp_replace({text}, '^0*', '')"
     return (
-        F.when(text == "", None)
-        .when(F.length(digits) > 9, F.lit(-1).cast("long"))
-        .when(digits == "", F.lit(0).cast("long"))
-        .otherwise(digits.try_cast("long"))
+        f"CASE WHEN {text} = '' THEN CAST(NULL AS BIGINT) WHEN length({digits}) > 9 THEN -1L "
+        f"WHEN {digits} = '' THEN 0L ELSE try_cast({digits} AS BIGINT) END"
+    )
+
+
+def _period_end_sql(lbound: str, grain: str, fixed_year: bool) -> str:
+    start_date = f"date_from_unix_date(CAST(floor({lbound} / {SECONDS_PER_DAY}) AS INT))"
+    year_end = (
+        f"({lbound} + {FIXED_YEAR_SECONDS})"
+        if fixed_year
+        else f"CAST(unix_date(add_months({start_date}, 12)) AS BIGINT) * {SECONDS_PER_DAY}"
+    )
+    return (
+        f"CASE {grain} WHEN 'year' THEN {year_end} "
+        f"WHEN 'month' THEN CAST(unix_date(add_months({start_date}, 1)) AS BIGINT) * {SECONDS_PER_DAY} "
+        f"WHEN 'day' THEN {lbound} + {SECONDS_PER_DAY} WHEN 'hour' THEN {lbound} + {SECONDS_PER_HOUR} "
+        f"WHEN 'minute' THEN {lbound} + {SECONDS_PER_MINUTE} WHEN 'second' THEN {lbound} + 1 END"
     )
 
 
@@ -150,29 +175,25 @@ def with_prefix_bounds(
     Bad prefixes give null grain and bounds and the error ``bad_prefix``.
     """
     grain_name, lbound_name, ubound_name, error_name = names
-    p = F.col(prefix)
+    p = _q(prefix)
     staged = df.select(
         "*",
-        F.coalesce(p.rlike(PREFIX_PATTERN), F.lit(False)).alias("_matched"),
-        *[F.regexp_extract(p, PREFIX_PATTERN, g).alias(f"_t{g}") for g in range(1, 7)],
+        F.expr(f"coalesce({p} RLIKE {_PREFIX_SQL}, false)").alias("_matched"),
+        *[F.expr(f"regexp_extract({p}, {_PREFIX_SQL}, {g})").alias(f"_t{g}") for g in range(1, 7)],
     )
-    staged = staged.select("*", *[_prefix_part(F.col(f"_t{g}")).alias(f"_n{g}") for g in range(1, 7)])
-    y = F.col("_n1")
-    m = F.coalesce(F.col("_n2"), F.lit(1))
-    d = F.coalesce(F.col("_n3"), F.lit(1))
-    hh = F.coalesce(F.col("_n4"), F.lit(0))
-    mi = F.coalesce(F.col("_n5"), F.lit(0))
-    ss = F.coalesce(F.col("_n6"), F.lit(0))
-    n_parts = sum(F.when(F.col(f"_n{g}").isNotNull(), 1).otherwise(0) for g in range(1, 7))
-    ok = F.coalesce(
-        F.col("_matched") & is_valid_date(y, m, d) & hh.between(0, 23) & mi.between(0, 59) & ss.between(0, 59),
-        F.lit(False),
+    staged = staged.select("*", *[F.expr(_prefix_part_sql(f"_t{g}")).alias(f"_n{g}") for g in range(1, 7)])
+    m, d = "coalesce(_n2, 1L)", "coalesce(_n3, 1L)"
+    hh, mi, ss = "coalesce(_n4, 0L)", "coalesce(_n5, 0L)", "coalesce(_n6, 0L)"
+    ok = (
+        f"coalesce(_matched AND {_valid_date_sql('_n1', m, d)} AND {hh} BETWEEN 0 AND 23 "
+        f"AND {mi} BETWEEN 0 AND 59 AND {ss} BETWEEN 0 AND 59, false)"
     )
-    grain_map = F.create_map(*[x for n, g in GRAIN_BY_PARTS.items() for x in (F.lit(n), F.lit(g))])
+    n_parts = " + ".join(f"CASE WHEN _n{g} IS NULL THEN 0 ELSE 1 END" for g in range(1, 7))
+    grains = ", ".join(f"{n}, '{g}'" for n, g in GRAIN_BY_PARTS.items())
     staged = staged.select(
         "*",
-        F.when(ok, F.element_at(grain_map, n_parts)).alias("_grain"),
-        F.when(ok, epoch_seconds(y, m, d, hh, mi, ss)).alias("_lbound"),
+        F.expr(f"CASE WHEN {ok} THEN element_at(map({grains}), {n_parts}) END").alias("_grain"),
+        F.expr(f"CASE WHEN {ok} THEN {_epoch_sql('_n1', m, d, hh, mi, ss)} END").alias("_lbound"),
     )
     temps = ["_matched"] + [f"_t{g}" for g in range(1, 7)] + [f"_n{g}" for g in range(1, 7)]
     fenced = with_fenced_columns(
@@ -180,8 +201,8 @@ def with_prefix_bounds(
         {
             grain_name: F.col("_grain"),
             lbound_name: F.col("_lbound"),
-            ubound_name: period_end(F.col("_lbound"), F.col("_grain"), fixed_year),
-            error_name: F.when(F.col("_grain").isNull(), F.lit("bad_prefix")),
+            ubound_name: F.expr(_period_end_sql("_lbound", "_grain", fixed_year)),
+            error_name: F.expr("CASE WHEN _grain IS NULL THEN 'bad_prefix' END"),
         },
     )
     return fenced.drop(*temps, "_grain", "_lbound")

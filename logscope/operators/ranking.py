@@ -31,6 +31,9 @@ TOP_K_HEAP_MAX = 10_000
 # Largest per-group limit answered by a window; Spark applies its partial
 # per-group limit before the shuffle only up to this bound.
 WINDOW_GROUP_LIMIT_MAX = 1_000
+# Inputs up to this many rows are ranked with a plain window: even a single
+# group of that size is a modest sort for one task.
+WINDOW_ROWS_MAX = 1_000_000
 
 Order = Sequence[tuple[str, bool]]
 
@@ -106,9 +109,13 @@ def rank_within(
     """
     if limit == 0:
         return df.where(F.lit(False)).withColumn(rank, F.lit(0))
+    w = Window.partitionBy(*groups).orderBy(*order_columns(order))
     if limit is not None and limit <= WINDOW_GROUP_LIMIT_MAX:
-        w = Window.partitionBy(*groups).orderBy(*order_columns(order))
         return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(limit))
+    if df.limit(WINDOW_ROWS_MAX + 1).count() <= WINDOW_ROWS_MAX:
+        # Few enough rows in total that no group can overload one task.
+        ranked = df.withColumn(rank, F.row_number().over(w))
+        return ranked if limit is None else ranked.where(F.col(rank) <= F.lit(limit))
     placed = positions(df, [(g, True) for g in groups] + list(order), "_pos")
     starts, _ = broadcast_if_small(placed.groupBy(*groups).agg(F.min("_pos").alias("_start")))
     ranked = placed.join(starts, list(groups)).withColumn(rank, (F.col("_pos") - F.col("_start") + 1).cast("int"))

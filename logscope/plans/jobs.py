@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logscope.operators import approx, dictionary, events, layout, periods, quality, ranges, requests
 from logscope.operators.bursts import key_bursts
 from logscope.operators.forecast import hourly_volume_forecast as forecast_hourly_volume
-from logscope.operators.ranking import top_rows
+from logscope.operators.store import store_popular
 from logscope.operators.validate import validate_log as split_valid
 from logscope.operators.validate import write_quarantine
 from logscope.sources.events import shared_events_log
@@ -110,17 +110,10 @@ def unused_dictionary_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stored_popular_keys(spark: SparkSession, tables: str, prefix: str = "2015-06", size: int | None = 10) -> DataFrame:
-    """Popular keys of the encoded store; only the ids that can win are decoded."""
-    encoded = ranges.filter_range(read_table(spark, tables, "encoded_log"), prefix=prefix)
-    hits = encoded.groupBy("key_id").agg(F.count(F.lit(1)).alias("hits"))
-    candidates = hits
-    if size is not None and 0 < size:
-        cut = top_rows(hits, (("hits", False), ("key_id", True)), size).agg(F.min("hits")).first()[0]
-        if cut is not None:
-            candidates = hits.where(F.col("hits") >= F.lit(cut))
-    decoded = dictionary.decode_keys(candidates, read_table(spark, tables, "key_dictionary"))
-    ranked = top_rows(decoded, (("hits", False), ("key", True), ("key_id", True)), size)
-    return ranked.select(F.col("rank").cast("int"), "key_id", "key", "hits")
+    """Popular keys of the earlier encoded store; only the ids that can win are decoded."""
+    return store_popular(
+        read_table(spark, tables, "encoded_log"), read_table(spark, tables, "key_dictionary"), prefix, size
+    )
 
 
 # ------------------------------------------------------------------ layout

@@ -44,9 +44,9 @@ def read_log(lines: DataFrame, line: str = "line") -> DataFrame:
     ``raw_time`` and ``key``; a line without a tab has a null key; fields after
     the second are ignored. Other columns pass through unchanged.
     """
-    text = line_text(F.col(line))
     others = [c for c in lines.columns if c != line]
-    return lines.select(*others, time_field(text).alias("raw_time"), key_field(text).alias("key"))
+    texts = lines.select(*others, line_text(line).alias("_text"))
+    return texts.select(*others, time_field("_text").alias("raw_time"), key_field("_text").alias("key"))
 
 
 def parse_times(df: DataFrame, raw_time: str = "raw_time", out: str = "ts_sec") -> DataFrame:
@@ -61,10 +61,8 @@ def parse_log(lines: DataFrame, line: str = "line") -> DataFrame:
     ``reason`` (null for a valid line; otherwise ``bad_utf8``, ``missing_key``
     or ``bad_time``, tested in that order).
     """
-    texts = with_fenced_columns(lines, {"_text": line_text(F.col(line))})
-    split = texts.select(
-        "*", time_field(F.col("_text")).alias("raw_time"), key_field(F.col("_text")).alias("key")
-    )
+    texts = with_fenced_columns(lines, {"_text": line_text(line)})
+    split = texts.select("*", time_field("_text").alias("raw_time"), key_field("_text").alias("key"))
     timed = with_fenced_columns(parse_times(split, out="_ts"), {"ts_sec": F.col("_ts")}).drop("_ts")
     reason = (
         F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
