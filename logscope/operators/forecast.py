@@ -1,12 +1,15 @@
 """Next-day hourly search volume, for capacity planning.
 
-The model is a robust seasonal baseline: for each hour of the target day it
-averages two medians of past volume at that hour of day, one over the same
-weekday of the last four weeks (weekly cycle) and one over the last seven days
-(current level). Medians ignore one-off bursts. A band from the 10th to the
-90th percentile of the same hour over the history window gives the expected
-spread. Everything is a Spark aggregation over the hourly series, which has one
-row per hour of the span whatever the size of the log.
+The model is a robust seasonal baseline. For each hour of the target day it
+takes the median volume at that hour on the same weekday over the history
+window (the weekly and daily cycles), falling back to the median of the last
+seven days when the log is shorter than a week. A trend factor, the median
+daily total of the last seven days over that of the earlier days of the window
+(kept within 0.5 to 2), carries growth or decline into the forecast. Medians
+ignore one-off bursts. A band from the 10th to the 90th percentile of the same
+hour over the window, scaled by the same factor, gives the expected spread.
+Everything is a Spark aggregation over the hourly series, which has one row
+per hour of the span whatever the size of the log.
 """
 
 from __future__ import annotations
@@ -65,15 +68,22 @@ def hourly_volume_forecast(
     band = history.groupBy("hour_of_day").agg(
         F.percentile_approx("hits", [0.1, 0.9], QUANTILE_ACCURACY).alias("_band")
     )
+    totals = history.groupBy("day").agg(F.sum("hits").alias("total"))
+    medians = totals.agg(
+        F.percentile_approx(F.when(F.col("day") > as_of_day - 7, F.col("total")), 0.5, QUANTILE_ACCURACY).alias("new"),
+        F.percentile_approx(F.when(F.col("day") <= as_of_day - 7, F.col("total")), 0.5, QUANTILE_ACCURACY).alias("old"),
+    ).first()
+    trend = 1.0
+    if medians["new"] and medians["old"]:
+        trend = min(max(medians["new"] / medians["old"], 0.5), 2.0)
     hours = log.sparkSession.range(24).select(F.col("id").cast("int").alias("hour_of_day"))
     joined = hours.join(weekly, "hour_of_day", "left").join(level, "hour_of_day", "left").join(band, "hour_of_day", "left")
-    weekly_or_level = F.coalesce(F.col("_weekly"), F.col("_level"))
-    level_or_weekly = F.coalesce(F.col("_level"), F.col("_weekly"))
-    forecast = F.coalesce((weekly_or_level + level_or_weekly) / 2.0, F.lit(0.0))
+    factor = F.lit(trend)
+    forecast = F.coalesce(F.col("_weekly"), F.col("_level"), F.lit(0)) * factor
     return joined.select(
         (F.lit(target * SECONDS_PER_DAY) + F.col("hour_of_day") * SECONDS_PER_HOUR).cast("long").alias("hour_start"),
         "hour_of_day",
         forecast.cast("double").alias("forecast_hits"),
-        F.coalesce(F.col("_band")[0], F.lit(0)).cast("double").alias("low_hits"),
-        F.coalesce(F.col("_band")[1], F.lit(0)).cast("double").alias("high_hits"),
+        (F.coalesce(F.col("_band")[0], F.lit(0)) * factor).cast("double").alias("low_hits"),
+        (F.coalesce(F.col("_band")[1], F.lit(0)) * factor).cast("double").alias("high_hits"),
     )

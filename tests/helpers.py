@@ -31,3 +31,23 @@ def duckdb_rows(sql: str, tables_dir: str, tables: list[str]) -> Counter:
     for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return Counter(tuple(_plain(v) for v in row) for row in con.execute(sql).fetchall())
+
+
+def scan_output_rows(df) -> int:
+    """Rows that left the file scans when ``df`` ran (after file and row-group skipping)."""
+    df.collect()
+    total = 0
+
+    def walk(node) -> None:
+        nonlocal total
+        if node.nodeName() == "AdaptiveSparkPlan":
+            walk(node.executedPlan())
+            return
+        if "Scan" in node.nodeName() and node.metrics().contains("numOutputRows"):
+            total += node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return total

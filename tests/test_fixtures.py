@@ -1,0 +1,207 @@
+"""Small hand-built logs with known answers: ranges, ties, the empty key, bad lines, leap years, file edges."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+
+import pytest
+from logscope.functions.parsing import parse_prefix, with_prefix_bounds
+from logscope.operators import dictionary, layout, ranges, requests
+from logscope.sources.raw_log import parse_log
+
+UTC = dt.timezone.utc
+
+# A small unsorted log; keys include a case variant, quotes and the empty key.
+F1 = [
+    (0, "2015-08-01 00:03:43", "spark"),
+    (1, "2015-08-01 00:03:42", "rust"),
+    (2, "2015-08-01 00:04:00", "spark"),
+    (3, "2015-08-01 00:03:43", "a%20b"),
+    (4, "2015-08-01 23:59:59", "rust"),
+    (5, "2015-08-02 00:00:00", "spark"),
+    (6, "2015-07-31 23:59:59", "Spark"),
+    (7, "2015-12-31 23:59:59", '"quoted"'),
+    (8, "2016-01-01 00:00:00", "rust"),
+    (9, "2016-02-29 12:00:00", ""),
+    (10, "2016-12-31 08:00:00", "leap"),
+    (11, "2015-08-01 00:03:43", "spark"),
+]
+
+
+def _epoch(text: str) -> int:
+    return int(dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC).timestamp())
+
+
+@pytest.fixture(scope="module")
+def f1(spark):
+    rows = [(seq, _epoch(t), k) for seq, t, k in F1]
+    return spark.createDataFrame(rows, "line_id long, ts_sec long, key string")
+
+
+EXPECTED = {
+    "2015": (5, [("spark", 4), ("rust", 2), ('"quoted"', 1)]),
+    "2015-08": (3, [("spark", 4), ("rust", 2), ("a%20b", 1)]),
+    "2015-08-01": (3, [("spark", 3), ("rust", 2), ("a%20b", 1)]),
+    "2015-08-01 00": (3, [("spark", 3), ("a%20b", 1), ("rust", 1)]),
+    "2015-08-01 00:03": (3, [("spark", 2), ("a%20b", 1), ("rust", 1)]),
+    "2015-08-01 00:03:43": (2, [("spark", 2), ("a%20b", 1)]),
+    "2015-12": (1, [('"quoted"', 1)]),
+    "2016": (3, [("", 1), ("leap", 1), ("rust", 1)]),
+    "2014": (0, []),
+}
+
+
+@pytest.mark.parametrize("prefix", sorted(EXPECTED))
+def test_count_and_popular(f1, prefix):
+    count, top = EXPECTED[prefix]
+    assert ranges.count_keys(f1, prefix).first()["count"] == count
+    got = [(r["key"], r["hits"]) for r in ranges.popular_keys(f1, prefix, 3).orderBy("rank").collect()]
+    assert got == top
+
+
+def test_fixed_year_drops_leap_new_years_eve(f1):
+    assert ranges.count_keys(f1, "2016", fixed_year=True).first()["count"] == 2
+
+
+@pytest.mark.parametrize("size, n", [(None, 0), (0, 0), (100, 5), (-1, 5), (20_000, 5)])
+def test_popular_size_rules(f1, size, n):
+    assert ranges.popular_keys(f1, "2015", size).count() == n
+
+
+def test_popular_is_prefix_of_larger_size(f1):
+    ranks = [ranges.popular_keys(f1, "2015", n).orderBy("rank").collect() for n in range(1, 6)]
+    for small, large in zip(ranks, ranks[1:]):
+        assert large[: len(small)] == small
+
+
+def test_dictionary_and_positions(f1):
+    ids = {r["key"]: r["key_id"] for r in dictionary.build_dictionary(f1).collect()}
+    assert ids == {"spark": 0, "rust": 1, "a%20b": 2, "Spark": 3, '"quoted"': 4, "": 5, "leap": 6}
+    positions = dict(layout.sort_by_time(f1).select("line_id", "position").collect())
+    assert [positions[i] for i in range(12)] == [2, 1, 5, 3, 6, 7, 0, 8, 9, 10, 11, 4]
+
+
+def test_encode_then_decode_gives_back_keys(f1):
+    dic = dictionary.build_dictionary(f1)
+    encoded = dictionary.encode_keys(f1, dic)
+    decoded = dictionary.decode_keys(encoded, dic)
+    assert sorted(decoded.select("line_id", "key").collect()) == sorted(f1.select("line_id", "key").collect())
+
+
+# Lines as the collectors write them; the last one is made-up bytes that are not UTF-8.
+F2 = [
+    ("2015-08-01 10:05:07\tk", "2015-08-01 10:05:07", "k"),
+    ("2015-8-1 1:2:3\tk", "2015-08-01 01:02:03", "k"),
+    ("2015-08-01\tk", "2015-08-01 00:00:00", "k"),
+    ("2015-08-01 10:05:07.123\tk", "2015-08-01 10:05:00", "k"),
+    ("2015-08-01 xx:05:07\tk", "2015-08-01 00:05:07", "k"),
+    ("2015-08-01 10:05:07 +02:00\tk", "2015-08-01 10:05:07", "k"),
+    ("2015-08-01 10:05:07\tk\textra", "2015-08-01 10:05:07", "k"),
+    ("2015-08-01 10:05:07\t", "2015-08-01 10:05:07", ""),
+    ("2015-08-01 10:05:07\t k \r", "2015-08-01 10:05:07", " k "),
+    ("2015-08-01 10:05:07\ta\rb", "2015-08-01 10:05:07", "a\rb"),
+    ("+2015-0008-01 10:05:07\tk", "2015-08-01 10:05:07", "k"),
+    ("2015-08-01 10:05\tk", "bad_time", None),
+    ("2015-02-30 00:00:00\tk", "bad_time", None),
+    ("2015-08-01 10:05:60\tk", "bad_time", None),
+    ("2015-08-01T10:05:07\tk", "bad_time", None),
+    ("time\tquery", "bad_time", None),
+    ("2015-08-01 10:05:07", "missing_key", None),
+    ("", "missing_key", None),
+]
+
+
+def test_line_rules(spark):
+    rows = [(i, "f", bytearray(text.encode())) for i, (text, _, _) in enumerate(F2)]
+    rows.append((99, "f", bytearray(b"2015-08-01 10:05:07\tk\xff")))
+    parsed = {r["line_id"]: r for r in parse_log(spark.createDataFrame(rows, "line_id long, file_name string, line binary")).collect()}
+    for i, (_, outcome, key) in enumerate(F2):
+        row = parsed[i]
+        if key is None:
+            assert row["reason"] == outcome, (i, row)
+        else:
+            assert row["reason"] is None and row["key"] == key and row["ts_sec"] == _epoch(outcome), (i, row)
+    assert parsed[99]["reason"] == "bad_utf8"
+
+
+F3 = [
+    ("2015", "year", "2015-01-01 00:00:00", "2016-01-01 00:00:00"),
+    ("2016", "year", "2016-01-01 00:00:00", "2017-01-01 00:00:00"),
+    ("2015-02", "month", "2015-02-01 00:00:00", "2015-03-01 00:00:00"),
+    ("2016-02", "month", "2016-02-01 00:00:00", "2016-03-01 00:00:00"),
+    ("2015-12", "month", "2015-12-01 00:00:00", "2016-01-01 00:00:00"),
+    ("2015-8-1", "day", "2015-08-01 00:00:00", "2015-08-02 00:00:00"),
+    ("2024-03-10 02", "hour", "2024-03-10 02:00:00", "2024-03-10 03:00:00"),
+    ("2015-08-01 00:04", "minute", "2015-08-01 00:04:00", "2015-08-01 00:05:00"),
+    ("2015-12-31 23:59:59", "second", "2015-12-31 23:59:59", "2016-01-01 00:00:00"),
+]
+BAD_PREFIXES = ["", "abc", "2015-13", "2015-02-30", "2015-08-01 24", "2015-08-01 00:00:60", "2015 10", "2015-08-01-07",
+                " 2015", "2015%2010", "２０１５", "2015/08"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_prefix_bounds_both_paths(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = [(i, p) for i, (p, *_rest) in enumerate(F3)] + [(100 + i, p) for i, p in enumerate(BAD_PREFIXES)]
+        rows.append((999, None))
+        table = with_prefix_bounds(spark.createDataFrame(rows, "request_id long, prefix string"))
+        got = {r["request_id"]: r for r in table.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for i, (prefix, grain, lo, hi) in enumerate(F3):
+        assert (got[i]["grain"], got[i]["lbound"], got[i]["ubound"], got[i]["error"]) == (grain, _epoch(lo), _epoch(hi), None)
+        period = parse_prefix(prefix)
+        assert (period.grain, period.lbound, period.ubound) == (grain, _epoch(lo), _epoch(hi))
+    for i, prefix in enumerate(BAD_PREFIXES):
+        assert got[100 + i]["error"] == "bad_prefix" and got[100 + i]["lbound"] is None
+        with pytest.raises(ValueError):
+            parse_prefix(prefix)
+    assert got[999]["error"] == "bad_prefix"
+    assert parse_prefix("2016", fixed_year=True).ubound == _epoch("2016-12-31 00:00:00")
+
+
+def test_file_layout_does_not_change_counts(spark, f1, tmp_path):
+    # Four rows per file, as in a store written with tiny files.
+    spans = layout.write_log(f1, str(tmp_path / "store"), rows_per_file=4).orderBy("min_time").collect()
+    assert [r["n_rows"] for r in spans] == [4, 4, 4]
+    stored = spark.read.parquet(str(tmp_path / "store"))
+    assert ranges.count_keys(stored, "2015-08-01 00:03:43").first()["count"] == 2
+    for a, b in zip(spans, spans[1:]):
+        assert a["max_time"] <= b["min_time"]
+
+
+def test_request_table_equals_single_calls(spark, f1):
+    asks = [(i, kind, prefix, size) for i, (kind, prefix, size) in enumerate(
+        [("count", p, None) for p in EXPECTED] + [("popular", p, s) for p in EXPECTED for s in (None, 0, 1, 3, -1)]
+        + [("popular", "2015-13", 3), ("count", "abc", None), ("Popular", "2015", 3), (None, "2015", 1)]
+    )]
+    reqs = spark.createDataFrame(asks, "request_id long, kind string, prefix string, size int")
+    counts = {r["request_id"]: r for r in requests.count_requests(f1, reqs).collect()}
+    popular = requests.popular_requests(f1, reqs).collect()
+    served = {r["request_id"]: r for r in requests.serve_requests(f1, reqs).collect()}
+    for i, kind, prefix, size in asks:
+        if kind == "count" and prefix in EXPECTED:
+            assert counts[i]["count"] == EXPECTED[prefix][0]
+            assert json.loads(served[i]["body"]) == {"count": EXPECTED[prefix][0]}
+        if kind == "popular" and prefix in EXPECTED:
+            mine = sorted((r["rank"], r["key"], r["hits"]) for r in popular if r["request_id"] == i)
+            alone = sorted(tuple(r) for r in ranges.popular_keys(f1, prefix, size).collect())
+            assert mine == alone
+            body = json.loads(served[i]["body"])
+            assert [(q["query"], q["count"]) for q in body["queries"]] == [(k, h) for _, k, h in alone]
+    assert counts[len(EXPECTED) * 6 + 1]["error"] == "bad_prefix"
+    assert served[len(asks) - 2]["error"] == "bad_kind" and served[len(asks) - 1]["error"] == "bad_kind"
+
+
+def test_json_escapes_round_trip(spark):
+    # Made-up keys with quotes, backslashes, a tab, a CR and a control character.
+    keys = ['say "hi"', "back\\slash", "tab\there", "cr\rhere", "bell\x07", "ünï", ""]
+    rows = [(i, 1_438_387_200 + i, k) for i, k in enumerate(keys)]
+    log = spark.createDataFrame(rows, "line_id long, ts_sec long, key string")
+    reqs = spark.createDataFrame([(1, "popular", "2015-08-01", -1)], "request_id long, kind string, prefix string, size int")
+    body = requests.popular_json(log, reqs).first()["body"]
+    assert json.dumps(json.loads(body), separators=(",", ":"), ensure_ascii=False) == body
+    assert sorted(q["query"] for q in json.loads(body)["queries"]) == sorted(keys)
+    assert all(isinstance(q["count"], int) for q in json.loads(body)["queries"])
