@@ -353,8 +353,10 @@ def reference_sql() -> dict[str, str]:
         "filter_range": FILTER_RANGE_SQL,
         "key_hits": KEY_HITS_SQL,
         "count_keys": COUNT_KEYS_SQL,
+        "store_count_keys": COUNT_KEYS_SQL,
         "count_keys_fixed_year": COUNT_KEYS_FIXED_YEAR_SQL,
         "popular_keys": POPULAR_KEYS_SQL,
+        "store_popular_keys": POPULAR_KEYS_SQL,
         "count_requests": COUNT_REQUESTS_SQL,
         "popular_requests": POPULAR_REQUESTS_SQL,
         "shared_events_popular": SHARED_EVENTS_POPULAR_SQL,
