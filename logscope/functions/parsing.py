@@ -31,9 +31,6 @@ from logscope.functions.times import (
     days_from_civil_int,
 )
 
-# An unsigned decimal as the loader accepts it: ASCII digits, optional leading '+';
-# the group holds the digits after leading zeros when there are at most ten.
-_U32_DIGITS = r"^\+?0*([0-9]{1,10})\z"
 _U32_MAX = 4_294_967_295
 
 # The six accepted prefix forms, as one pattern with nested optional parts.
@@ -63,8 +60,7 @@ def with_fenced_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 # projection builds the whole expression on the JVM side, which keeps plan
 # construction fast, and the staged projections keep generated code small.
 
-# ``_U32_DIGITS`` and ``PREFIX_PATTERN`` as SQL string literals (backslashes doubled).
-_U32_SQL = "'" + _U32_DIGITS.replace("\\", "\\\\") + "'"
+# ``PREFIX_PATTERN`` as a SQL string literal (backslashes doubled).
 _PREFIX_SQL = "'" + PREFIX_PATTERN.replace("\\", "\\\\") + "'"
 
 
@@ -89,18 +85,24 @@ def time_field(text: str) -> Column:
 def key_field(text: str) -> Column:
     """Text between the first and second tab; null when the line has no tab."""
     t = _q(text)
-    return F.expr(f"CASE WHEN instr({t}, '\\t') > 0 THEN get(split({t}, '\\t', 3), 1) END")
+    return F.expr(f"CASE WHEN instr({t}, '\\t') > 0 THEN split_part({t}, '\\t', 2) END")
 
 
 def _u32_or_zero_sql(part: str) -> str:
     """A date/time component as the loader reads it: its u32 value, else 0.
 
-    One pattern both checks the text (ASCII digits, optional '+') and drops
-    leading zeros, leaving at most ten significant digits to compare with the
-    largest u32.
+    Valid text is ASCII digits with an optional leading '+'; after leading
+    zeros at most ten digits may remain, and the value must fit in 32 bits.
+    Plain character functions (no regular expression) keep this cheap.
     """
-    value = f"try_cast(regexp_extract({part}, {_U32_SQL}, 1) AS BIGINT)"
-    return f"coalesce(CASE WHEN {value} <= {_U32_MAX} THEN {value} END, 0L)"
+    unsigned = f"(CASE WHEN startswith({part}, '+') THEN substr({part}, 2) ELSE {part} END)"
+    digits = f"TRIM(LEADING '0' FROM {unsigned})"
+    value = f"try_cast({digits} AS BIGINT)"
+    return (
+        f"CASE WHEN length({unsigned}) > 0 AND translate({unsigned}, '0123456789', '') = '' THEN "
+        f"CASE WHEN length({digits}) = 0 THEN 0L WHEN length({digits}) > 10 THEN 0L "
+        f"WHEN {value} <= {_U32_MAX} THEN {value} ELSE 0L END ELSE 0L END"
+    )
 
 
 def _valid_date_sql(y: str, m: str, d: str) -> str:
@@ -114,30 +116,39 @@ def _epoch_sql(y: str, m: str, d: str, hh: str, mi: str, ss: str) -> str:
     return f"({day} * {SECONDS_PER_DAY} + {hh} * {SECONDS_PER_HOUR} + {mi} * {SECONDS_PER_MINUTE} + {ss})"
 
 
+def _count_sql(text: str, char: str) -> str:
+    return f"(length({text}) - length(replace({text}, '{char}', '')))"
+
+
 def with_lenient_epoch_seconds(df: DataFrame, raw_time: str, out: str = "ts_sec") -> DataFrame:
     """Add ``out``: whole UTC seconds of a lenient ``Y-M-D[ h:m:s]`` text, or null when invalid.
 
-    The text is split once and each component parsed once, in successive
-    projections, so the generated code stays small.
+    Tokens and components are cut with ``split_part`` (plain substring search,
+    no regular expressions), in successive projections so each piece is
+    computed once and the generated code stays small.
     """
     raw = _q(raw_time)
-    tokens = f"split({raw}, ' ', -1)"
     staged = df.select(
         "*",
-        F.expr(f"split(get({tokens}, 0), '-', -1)").alias("_date_parts"),
-        F.expr(
-            f"CASE WHEN get({tokens}, 1) IS NULL THEN array('0', '0', '0') ELSE split(get({tokens}, 1), ':', -1) END"
-        ).alias("_time_parts"),
+        F.expr(f"split_part({raw}, ' ', 1)").alias("_date"),
+        F.expr(f"CASE WHEN instr({raw}, ' ') > 0 THEN split_part({raw}, ' ', 2) END").alias("_time"),
+    )
+    parts = [("_y", "_date", "-", 1), ("_m", "_date", "-", 2), ("_d", "_date", "-", 3)]
+    parts += [("_hh", "_time", ":", 1), ("_mi", "_time", ":", 2), ("_ss", "_time", ":", 3)]
+    staged = staged.select(
+        "*",
+        *[
+            F.expr(f"coalesce({_u32_or_zero_sql(f'split_part({src}, {chr(39)}{sep}{chr(39)}, {i})')}, 0L)").alias(name)
+            for name, src, sep, i in parts
+        ],
     )
-    parts = [("_y", "_date_parts", 0), ("_m", "_date_parts", 1), ("_d", "_date_parts", 2)]
-    parts += [("_hh", "_time_parts", 0), ("_mi", "_time_parts", 1), ("_ss", "_time_parts", 2)]
-    staged = staged.select("*", *[F.expr(_u32_or_zero_sql(f"get({arr}, {i})")).alias(name) for name, arr, i in parts])
     ok = (
-        f"{raw} IS NOT NULL AND size(_date_parts) >= 3 AND size(_time_parts) >= 3 "
+        f"{raw} IS NOT NULL AND {_count_sql('_date', '-')} >= 2 "
+        f"AND (_time IS NULL OR {_count_sql('_time', ':')} >= 2) "
         f"AND {_valid_date_sql('_y', '_m', '_d')} AND _hh <= 23 AND _mi <= 59 AND _ss <= 59"
     )
     value = F.expr(f"CASE WHEN {ok} THEN {_epoch_sql('_y', '_m', '_d', '_hh', '_mi', '_ss')} END")
-    temps = ["_date_parts", "_time_parts"] + [name for name, _, _ in parts]
+    temps = ["_date", "_time"] + [name for name, _, _, _ in parts]
     return staged.withColumn(out, value).drop(*temps)
 
 

@@ -19,9 +19,9 @@ from logscope.functions.times import SECONDS_PER_HOUR
 
 def key_bursts(
     events: DataFrame,
-    min_hits: int = 20,
+    min_hits: int = 5,
     min_ratio: float = 5.0,
-    min_score: float = 8.0,
+    min_score: float = 5.0,
     ts: str = "ts_sec",
     key: str = "key",
     source: str = "source",

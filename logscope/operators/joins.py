@@ -1,7 +1,7 @@
 """Joins of a large fact table to a lookup table, safe for small lookups and hot keys.
 
-A lookup side is broadcast only after its row count has been measured and found
-under a bound. Beyond that the join shuffles; keys that carry a large share of
+A lookup side is broadcast only after its rows and bytes have been measured and
+found under a bound. Beyond that the join shuffles; keys that carry a large share of
 the fact rows (found from a fixed-seed sample) are split off and joined through
 a broadcast of just their lookup rows, so no reducer receives a hot key.
 """
@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup table broadcast whole (rows, each a key and an id or a few longs).
+# Largest lookup table broadcast whole: rows and measured bytes.
 BROADCAST_ROWS_MAX = 2_000_000
+BROADCAST_BYTES_MAX = 128 * 1024 * 1024
 # A key is hot when a sample suggests it holds at least this share of the fact rows.
 HOT_KEY_SHARE = 0.002
 # Sample of the fact side used to find hot keys.
@@ -20,10 +22,25 @@ HOT_KEY_SAMPLE_ROWS = 200_000
 _SEED = 7
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS_MAX) -> tuple[DataFrame, bool]:
-    """``(df, True)`` with a broadcast hint when ``df`` has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROWS_MAX, max_bytes: int = BROADCAST_BYTES_MAX
+) -> tuple[DataFrame, bool]:
+    """``(df, True)`` with a broadcast hint when ``df`` is measured to be small.
+
+    One distributed aggregation counts the rows and adds up the bytes of their
+    string and binary values (8 bytes per other value); both must be under
+    their bounds.
+    """
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if isinstance(f.dataType, (T.StringType, T.BinaryType))
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    row_bytes = sum(sizes, F.lit(0)) if sizes else F.lit(0)
+    measured = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    small = measured["rows"] <= max_rows and (measured["bytes"] or 0) <= max_bytes
+    return (F.broadcast(df), True) if small else (df, False)
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:

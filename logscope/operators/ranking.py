@@ -112,7 +112,7 @@ def rank_within(
     w = Window.partitionBy(*groups).orderBy(*order_columns(order))
     if limit is not None and limit <= WINDOW_GROUP_LIMIT_MAX:
         return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(limit))
-    if df.limit(WINDOW_ROWS_MAX + 1).count() <= WINDOW_ROWS_MAX:
+    if df.count() <= WINDOW_ROWS_MAX:
         # Few enough rows in total that no group can overload one task.
         ranked = df.withColumn(rank, F.row_number().over(w))
         return ranked if limit is None else ranked.where(F.col(rank) <= F.lit(limit))

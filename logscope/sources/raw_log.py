@@ -37,6 +37,19 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread_input(lines: DataFrame) -> DataFrame:
+    """Spread a raw-line frame over all cores when it has fewer partitions than cores.
+
+    Parsing costs far more than moving a line, so a scan of a few large splits
+    is redistributed round-robin; a scan that already has enough partitions
+    (any large log) is left alone.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def read_log(lines: DataFrame, line: str = "line") -> DataFrame:
     """Split each line into ``raw_time`` and ``key`` without trimming or unquoting.
 
@@ -45,7 +58,7 @@ def read_log(lines: DataFrame, line: str = "line") -> DataFrame:
     the second are ignored. Other columns pass through unchanged.
     """
     others = [c for c in lines.columns if c != line]
-    texts = lines.select(*others, line_text(line).alias("_text"))
+    texts = spread_input(lines).select(*others, line_text(line).alias("_text"))
     return texts.select(*others, time_field("_text").alias("raw_time"), key_field("_text").alias("key"))
 
 
@@ -61,7 +74,7 @@ def parse_log(lines: DataFrame, line: str = "line") -> DataFrame:
     ``reason`` (null for a valid line; otherwise ``bad_utf8``, ``missing_key``
     or ``bad_time``, tested in that order).
     """
-    texts = with_fenced_columns(lines, {"_text": line_text(line)})
+    texts = with_fenced_columns(spread_input(lines), {"_text": line_text(line)})
     split = texts.select("*", time_field("_text").alias("raw_time"), key_field("_text").alias("key"))
     timed = with_fenced_columns(parse_times(split, out="_ts"), {"ts_sec": F.col("_ts")}).drop("_ts")
     reason = (
