@@ -15,8 +15,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 FIXED_YEAR_SECONDS = 365 * SECONDS_PER_DAY
 
-# Largest year accepted for a log time or a prefix: the calendar range of the
-# original loader's date library.
+# Largest year accepted for a log time or a prefix (the usual calendar range of
+# date libraries; later years are treated as impossible dates).
 MAX_YEAR = 262_143
 
 GRAINS = ("year", "month", "day", "hour", "minute", "second")

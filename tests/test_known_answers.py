@@ -13,7 +13,7 @@ from logscope.sources.raw_log import parse_log
 UTC = dt.timezone.utc
 
 # A small unsorted log; keys include a case variant, quotes and the empty key.
-F1 = [
+UNSORTED_LOG = [
     (0, "2015-08-01 00:03:43", "spark"),
     (1, "2015-08-01 00:03:42", "rust"),
     (2, "2015-08-01 00:04:00", "spark"),
@@ -34,8 +34,8 @@ def _epoch(text: str) -> int:
 
 
 @pytest.fixture(scope="module")
-def f1(spark):
-    rows = [(seq, _epoch(t), k) for seq, t, k in F1]
+def small_log(spark):
+    rows = [(seq, _epoch(t), k) for seq, t, k in UNSORTED_LOG]
     return spark.createDataFrame(rows, "line_id long, ts_sec long, key string")
 
 
@@ -53,44 +53,44 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("prefix", sorted(EXPECTED))
-def test_count_and_popular(f1, prefix):
+def test_count_and_popular(small_log, prefix):
     count, top = EXPECTED[prefix]
-    assert ranges.count_keys(f1, prefix).first()["count"] == count
-    got = [(r["key"], r["hits"]) for r in ranges.popular_keys(f1, prefix, 3).orderBy("rank").collect()]
+    assert ranges.count_keys(small_log, prefix).first()["count"] == count
+    got = [(r["key"], r["hits"]) for r in ranges.popular_keys(small_log, prefix, 3).orderBy("rank").collect()]
     assert got == top
 
 
-def test_fixed_year_drops_leap_new_years_eve(f1):
-    assert ranges.count_keys(f1, "2016", fixed_year=True).first()["count"] == 2
+def test_fixed_year_drops_leap_new_years_eve(small_log):
+    assert ranges.count_keys(small_log, "2016", fixed_year=True).first()["count"] == 2
 
 
 @pytest.mark.parametrize("size, n", [(None, 0), (0, 0), (100, 5), (-1, 5), (20_000, 5)])
-def test_popular_size_rules(f1, size, n):
-    assert ranges.popular_keys(f1, "2015", size).count() == n
+def test_popular_size_rules(small_log, size, n):
+    assert ranges.popular_keys(small_log, "2015", size).count() == n
 
 
-def test_popular_is_prefix_of_larger_size(f1):
-    ranks = [ranges.popular_keys(f1, "2015", n).orderBy("rank").collect() for n in range(1, 6)]
+def test_popular_is_prefix_of_larger_size(small_log):
+    ranks = [ranges.popular_keys(small_log, "2015", n).orderBy("rank").collect() for n in range(1, 6)]
     for small, large in zip(ranks, ranks[1:]):
         assert large[: len(small)] == small
 
 
-def test_dictionary_and_positions(f1):
-    ids = {r["key"]: r["key_id"] for r in dictionary.build_dictionary(f1).collect()}
+def test_dictionary_and_positions(small_log):
+    ids = {r["key"]: r["key_id"] for r in dictionary.build_dictionary(small_log).collect()}
     assert ids == {"spark": 0, "rust": 1, "a%20b": 2, "Spark": 3, '"quoted"': 4, "": 5, "leap": 6}
-    positions = dict(layout.sort_by_time(f1).select("line_id", "position").collect())
+    positions = dict(layout.sort_by_time(small_log).select("line_id", "position").collect())
     assert [positions[i] for i in range(12)] == [2, 1, 5, 3, 6, 7, 0, 8, 9, 10, 11, 4]
 
 
-def test_encode_then_decode_gives_back_keys(f1):
-    dic = dictionary.build_dictionary(f1)
-    encoded = dictionary.encode_keys(f1, dic)
+def test_encode_then_decode_gives_back_keys(small_log):
+    dic = dictionary.build_dictionary(small_log)
+    encoded = dictionary.encode_keys(small_log, dic)
     decoded = dictionary.decode_keys(encoded, dic)
-    assert sorted(decoded.select("line_id", "key").collect()) == sorted(f1.select("line_id", "key").collect())
+    assert sorted(decoded.select("line_id", "key").collect()) == sorted(small_log.select("line_id", "key").collect())
 
 
 # Lines as the collectors write them; the last one is made-up bytes that are not UTF-8.
-F2 = [
+LINE_CASES = [
     ("2015-08-01 10:05:07\tk", "2015-08-01 10:05:07", "k"),
     ("2015-8-1 1:2:3\tk", "2015-08-01 01:02:03", "k"),
     ("2015-08-01\tk", "2015-08-01 00:00:00", "k"),
@@ -113,10 +113,10 @@ F2 = [
 
 
 def test_line_rules(spark):
-    rows = [(i, "f", bytearray(text.encode())) for i, (text, _, _) in enumerate(F2)]
+    rows = [(i, "f", bytearray(text.encode())) for i, (text, _, _) in enumerate(LINE_CASES)]
     rows.append((99, "f", bytearray(b"2015-08-01 10:05:07\tk\xff")))
     parsed = {r["line_id"]: r for r in parse_log(spark.createDataFrame(rows, "line_id long, file_name string, line binary")).collect()}
-    for i, (_, outcome, key) in enumerate(F2):
+    for i, (_, outcome, key) in enumerate(LINE_CASES):
         row = parsed[i]
         if key is None:
             assert row["reason"] == outcome, (i, row)
@@ -125,7 +125,7 @@ def test_line_rules(spark):
     assert parsed[99]["reason"] == "bad_utf8"
 
 
-F3 = [
+PREFIX_CASES = [
     ("2015", "year", "2015-01-01 00:00:00", "2016-01-01 00:00:00"),
     ("2016", "year", "2016-01-01 00:00:00", "2017-01-01 00:00:00"),
     ("2015-02", "month", "2015-02-01 00:00:00", "2015-03-01 00:00:00"),
@@ -144,13 +144,13 @@ BAD_PREFIXES = ["", "abc", "2015-13", "2015-02-30", "2015-08-01 24", "2015-08-01
 def test_prefix_bounds_both_paths(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        rows = [(i, p) for i, (p, *_rest) in enumerate(F3)] + [(100 + i, p) for i, p in enumerate(BAD_PREFIXES)]
+        rows = [(i, p) for i, (p, *_rest) in enumerate(PREFIX_CASES)] + [(100 + i, p) for i, p in enumerate(BAD_PREFIXES)]
         rows.append((999, None))
         table = with_prefix_bounds(spark.createDataFrame(rows, "request_id long, prefix string"))
         got = {r["request_id"]: r for r in table.collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for i, (prefix, grain, lo, hi) in enumerate(F3):
+    for i, (prefix, grain, lo, hi) in enumerate(PREFIX_CASES):
         assert (got[i]["grain"], got[i]["lbound"], got[i]["ubound"], got[i]["error"]) == (grain, _epoch(lo), _epoch(hi), None)
         period = parse_prefix(prefix)
         assert (period.grain, period.lbound, period.ubound) == (grain, _epoch(lo), _epoch(hi))
@@ -162,9 +162,9 @@ def test_prefix_bounds_both_paths(spark, zone):
     assert parse_prefix("2016", fixed_year=True).ubound == _epoch("2016-12-31 00:00:00")
 
 
-def test_file_layout_does_not_change_counts(spark, f1, tmp_path):
+def test_file_layout_does_not_change_counts(spark, small_log, tmp_path):
     # Four rows per file, as in a store written with tiny files.
-    spans = layout.write_log(f1, str(tmp_path / "store"), rows_per_file=4).orderBy("min_time").collect()
+    spans = layout.write_log(small_log, str(tmp_path / "store"), rows_per_file=4).orderBy("min_time").collect()
     assert [r["n_rows"] for r in spans] == [4, 4, 4]
     stored = spark.read.parquet(str(tmp_path / "store"))
     assert ranges.count_keys(stored, "2015-08-01 00:03:43").first()["count"] == 2
@@ -172,22 +172,22 @@ def test_file_layout_does_not_change_counts(spark, f1, tmp_path):
         assert a["max_time"] <= b["min_time"]
 
 
-def test_request_table_equals_single_calls(spark, f1):
+def test_request_table_equals_single_calls(spark, small_log):
     asks = [(i, kind, prefix, size) for i, (kind, prefix, size) in enumerate(
         [("count", p, None) for p in EXPECTED] + [("popular", p, s) for p in EXPECTED for s in (None, 0, 1, 3, -1)]
         + [("popular", "2015-13", 3), ("count", "abc", None), ("Popular", "2015", 3), (None, "2015", 1)]
     )]
     reqs = spark.createDataFrame(asks, "request_id long, kind string, prefix string, size int")
-    counts = {r["request_id"]: r for r in requests.count_requests(f1, reqs).collect()}
-    popular = requests.popular_requests(f1, reqs).collect()
-    served = {r["request_id"]: r for r in requests.serve_requests(f1, reqs).collect()}
+    counts = {r["request_id"]: r for r in requests.count_requests(small_log, reqs).collect()}
+    popular = requests.popular_requests(small_log, reqs).collect()
+    served = {r["request_id"]: r for r in requests.serve_requests(small_log, reqs).collect()}
     for i, kind, prefix, size in asks:
         if kind == "count" and prefix in EXPECTED:
             assert counts[i]["count"] == EXPECTED[prefix][0]
             assert json.loads(served[i]["body"]) == {"count": EXPECTED[prefix][0]}
         if kind == "popular" and prefix in EXPECTED:
             mine = sorted((r["rank"], r["key"], r["hits"]) for r in popular if r["request_id"] == i)
-            alone = sorted(tuple(r) for r in ranges.popular_keys(f1, prefix, size).collect())
+            alone = sorted(tuple(r) for r in ranges.popular_keys(small_log, prefix, size).collect())
             assert mine == alone
             body = json.loads(served[i]["body"])
             assert [(q["query"], q["count"]) for q in body["queries"]] == [(k, h) for _, k, h in alone]
