@@ -8,6 +8,7 @@ a broadcast of just their lookup rows, so no reducer receives a hot key.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 # Largest lookup table broadcast whole: rows and measured bytes.
 BROADCAST_ROWS_MAX = 2_000_000
 BROADCAST_BYTES_MAX = 128 * 1024 * 1024
+# Planned (estimated) size under which a side is broadcast without measuring it.
+PLANNED_BYTES_MAX = 8 * 1024 * 1024
 # A key is hot when a sample suggests it holds at least this share of the fact rows.
 HOT_KEY_SHARE = 0.002
 # Sample of the fact side used to find hot keys.
@@ -22,15 +25,29 @@ HOT_KEY_SAMPLE_ROWS = 200_000
 _SEED = 7
 
 
+def planned_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run), if available."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except (Py4JError, AttributeError):
+        return None
+    return size if isinstance(size, int) else int(size.toString())
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = BROADCAST_ROWS_MAX, max_bytes: int = BROADCAST_BYTES_MAX
 ) -> tuple[DataFrame, bool]:
     """``(df, True)`` with a broadcast hint when ``df`` is measured to be small.
 
-    One distributed aggregation counts the rows and adds up the bytes of their
-    string and binary values (8 bytes per other value); both must be under
-    their bounds.
+    A side whose planned size (the optimizer's estimate from file sizes, the
+    same figure Spark's own broadcast threshold uses) is under
+    ``PLANNED_BYTES_MAX`` is broadcast at once. Otherwise one distributed
+    aggregation counts the rows and adds up the bytes of their string and
+    binary values (8 bytes per other value); both must be under their bounds.
     """
+    planned = planned_bytes(df)
+    if planned is not None and planned <= PLANNED_BYTES_MAX:
+        return F.broadcast(df), True
     sizes = [
         F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
         if isinstance(f.dataType, (T.StringType, T.BinaryType))

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.operators.joins import broadcast_if_small
+from logscope.operators.joins import broadcast_if_small, planned_bytes
 from logscope.workspace import checkpoint_root
 
 # Largest top-k answered with an in-memory heap per task.
@@ -52,6 +52,23 @@ def effective_limit(size: int | None) -> int | None:
     return int(size)
 
 
+# Target input bytes per range partition when the partition count is derived.
+BYTES_PER_PARTITION = 256 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Partitions for a range shuffle of ``df``: the session default, more for large inputs.
+
+    The size comes from the optimizer's estimate (no job is run), so a 100 TB
+    input gets hundreds of thousands of partitions rather than the default.
+    """
+    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    estimate = planned_bytes(df)
+    if estimate is None:
+        return default
+    return max(default, -(-estimate // BYTES_PER_PARTITION))
+
+
 def positions(df: DataFrame, order: Order, name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name``: each row's 0-based position when all rows are sorted by ``order``.
 
@@ -60,7 +77,7 @@ def positions(df: DataFrame, order: Order, name: str = "position", partitions: i
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     sort_cols = order_columns(order)
     part = F.spark_partition_id().cast("long")
     sorted_parts = (
