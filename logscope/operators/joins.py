@@ -46,7 +46,7 @@ def broadcast_if_small(
     binary values (8 bytes per other value); both must be under their bounds.
     """
     planned = planned_bytes(df)
-    if planned is not None and planned <= PLANNED_BYTES_MAX:
+    if planned is not None and 0 < planned <= PLANNED_BYTES_MAX:
         return F.broadcast(df), True
     sizes = [
         F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))

@@ -54,6 +54,9 @@ def effective_limit(size: int | None) -> int | None:
 
 # Target input bytes per range partition when the partition count is derived.
 BYTES_PER_PARTITION = 256 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 400_000
+# Spark reports sizes it cannot estimate (in-memory rows, Python stages) as near Long.MaxValue.
+UNKNOWN_SIZE = 1 << 60
 
 
 def range_partitions(df: DataFrame) -> int:
@@ -64,9 +67,9 @@ def range_partitions(df: DataFrame) -> int:
     """
     default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     estimate = planned_bytes(df)
-    if estimate is None:
+    if estimate is None or estimate >= UNKNOWN_SIZE:
         return default
-    return max(default, -(-estimate // BYTES_PER_PARTITION))
+    return int(min(MAX_RANGE_PARTITIONS, max(default, -(-estimate // BYTES_PER_PARTITION))))
 
 
 def positions(df: DataFrame, order: Order, name: str = "position", partitions: int | None = None) -> DataFrame:
