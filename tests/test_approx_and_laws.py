@@ -267,3 +267,19 @@ def test_trending_and_hour_of_day_shapes(spark, tables):
     assert all(r["rise"] == r["hits"] - r["prev_hits"] > 0 and 1 <= r["rank"] <= 10 for r in trending)
     by_hour = periods.popular_by_hour(valid_log(read_table(spark, tables, "log_lines")), 3).collect()
     assert all(1 <= r["rank"] <= 3 for r in by_hour)
+
+
+@pytest.mark.parametrize("zone, parts", [("America/New_York", "3"), ("Asia/Kolkata", "11")])
+def test_results_do_not_depend_on_zone_or_partitions(spark, tables, zone, parts):
+    names = ["count_keys", "popular_keys", "popular_by_day", "distinct_keys_by_period", "events_by_collector",
+             "count_requests", "sort_by_time", "build_dictionary"]
+    before = {n: Counter(getattr(jobs, n)(spark, tables).collect()) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        after = {n: Counter(getattr(jobs, n)(spark, tables).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for n in names:
+        assert after[n] == before[n], n
