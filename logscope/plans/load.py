@@ -3,8 +3,8 @@
 A store folder holds three Parquet tables:
 
 * ``dictionary`` - ``(key_id, key)``;
-* ``events`` - ``(ts_sec, key_id, line_id)``, time-clustered so period
-  filters skip files by their statistics;
+* ``events`` - ``(ts_sec, key_id, line_id)`` in ``day=`` folders of
+  time-sorted files, so period filters skip folders and row groups;
 * ``manifest`` - ``(file_name, loaded_at, batch)``, one row per loaded file.
 
 Incremental loads write every batch under its own ``batch=`` folder and record
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from logscope.functions.times import utc_day_number
 from logscope.operators import dictionary as dictionaries
 from logscope.operators.joins import broadcast_if_small
-from logscope.operators.layout import ROWS_PER_FILE, time_clustered, time_spans
+from logscope.operators.layout import ROWS_PER_FILE, time_spans, write_store_events
 from logscope.operators.ranking import positions
 from logscope.sources.raw_log import parse_log
 from logscope.sources.tables import read_table
@@ -74,7 +74,7 @@ def load_log(
     dictionaries.build_dictionary(valid).write.parquet(f"{store}/dictionary")
     dictionary = spark.read.parquet(f"{store}/dictionary")
     encoded = dictionaries.encode_keys(valid, dictionary).select("ts_sec", "key_id", "line_id")
-    time_clustered(encoded, rows_per_file).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{store}/events")
+    write_store_events(encoded, f"{store}/events", rows_per_file)
     stored = spark.read.parquet(f"{store}/events")
     time_spans(stored).write.parquet(f"{store}/spans")
     return stored.select("line_id", "ts_sec", "key_id")
@@ -114,7 +114,7 @@ class IncrementalStore:
         return self._committed("dictionary", "key_id long, key string").select("key_id", "key")
 
     def events(self) -> DataFrame:
-        return self._committed("events", "ts_sec long, key_id long, line_id long")
+        return self._committed("events", "ts_sec long, key_id long, line_id long, day long").drop("day")
 
     def seed(self, dictionary: DataFrame, manifest: DataFrame) -> None:
         """Start from an earlier load: its dictionary and its list of loaded files (batch 0)."""
@@ -146,15 +146,18 @@ class IncrementalStore:
             self.spark.read.parquet(f"{self.root}/dictionary/batch={batch}")
         )
         encoded = dictionaries.encode_keys(valid.select("line_id", "ts_sec", "key"), batch_dictionary)
-        clustered = time_clustered(encoded.select("ts_sec", "key_id", "line_id"), rows_per_file)
-        clustered.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(
-            f"{self.root}/events/batch={batch}"
+        write_store_events(
+            encoded.select("ts_sec", "key_id", "line_id"), f"{self.root}/events/batch={batch}", rows_per_file, "overwrite"
         )
         if stop_before_commit:
-            return self.spark.read.parquet(f"{self.root}/events/batch={batch}").select("line_id", "ts_sec", "key_id")
+            return self._batch_events(batch)
         commits = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
         commits.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch}")
-        return self.spark.read.parquet(f"{self.root}/events/batch={batch}").select("line_id", "ts_sec", "key_id")
+        return self._batch_events(batch)
+
+    def _batch_events(self, batch: int) -> DataFrame:
+        rows = self.spark.read.schema("ts_sec long, key_id long, line_id long, day long")
+        return rows.parquet(f"{self.root}/events/batch={batch}").select("line_id", "ts_sec", "key_id")
 
 
 def incremental_load_job(spark: SparkSession, tables: str) -> DataFrame:
