@@ -25,7 +25,7 @@ from logscope.functions.times import utc_day_number
 from logscope.operators import dictionary as dictionaries
 from logscope.operators.joins import broadcast_if_small
 from logscope.operators.layout import ROWS_PER_FILE, time_spans, write_store_events
-from logscope.operators.ranking import positions
+from logscope.operators.ranking import positions, range_partitions
 from logscope.sources.raw_log import parse_log
 from logscope.sources.tables import read_table
 from logscope.workspace import new_run_dir
@@ -185,6 +185,11 @@ def extend_dictionary_job(spark: SparkSession, tables: str) -> DataFrame:
 # ------------------------------------------------------------------ store merge
 
 
+def _day_ordered(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned by time, so a busy day is spread over several tasks, each sorted."""
+    return rows.repartitionByRange(range_partitions(rows), "day", "ts_sec").sortWithinPartitions("day", "ts_sec")
+
+
 def merge_into_store(store: str, new_rows: DataFrame) -> DataFrame:
     """Replace the store's rows for every UTC day that ``new_rows`` covers.
 
@@ -195,8 +200,7 @@ def merge_into_store(store: str, new_rows: DataFrame) -> DataFrame:
     spark = new_rows.sparkSession
     rows = new_rows.select("ts_sec", "key", F.lit("new").alias("origin"), utc_day_number(F.col("ts_sec")).alias("day"))
     (
-        rows.repartition("day")
-        .sortWithinPartitions("ts_sec")
+        _day_ordered(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -208,7 +212,7 @@ def merge_into_store(store: str, new_rows: DataFrame) -> DataFrame:
 def create_day_store(rows: DataFrame, store: str, origin: str = "old") -> DataFrame:
     """Write ``(ts_sec, key)`` rows as a day-partitioned store ordered by time."""
     staged = rows.select("ts_sec", "key", F.lit(origin).alias("origin"), utc_day_number(F.col("ts_sec")).alias("day"))
-    staged.repartition("day").sortWithinPartitions("ts_sec").write.partitionBy("day").parquet(store)
+    _day_ordered(staged).write.partitionBy("day").parquet(store)
     return rows.sparkSession.read.parquet(store)
 
 
