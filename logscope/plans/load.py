@@ -3,8 +3,9 @@
 A store folder holds three Parquet tables:
 
 * ``dictionary`` - ``(key_id, key)``;
-* ``events`` - ``(ts_sec, key_id, line_id)`` in ``day=`` folders of
-  time-sorted files, so period filters skip folders and row groups;
+* ``events`` - ``(ts_sec, key_id, line_id)`` in time-sorted files (in
+  ``day=`` folders once the store is large), so period filters skip folders
+  and row groups;
 * ``manifest`` - ``(file_name, loaded_at, batch)``, one row per loaded file.
 
 Incremental loads write every batch under its own ``batch=`` folder and record
@@ -114,7 +115,7 @@ class IncrementalStore:
         return self._committed("dictionary", "key_id long, key string").select("key_id", "key")
 
     def events(self) -> DataFrame:
-        return self._committed("events", "ts_sec long, key_id long, line_id long, day long").drop("day")
+        return self._committed("events", "ts_sec long, key_id long, line_id long")
 
     def seed(self, dictionary: DataFrame, manifest: DataFrame) -> None:
         """Start from an earlier load: its dictionary and its list of loaded files (batch 0)."""
@@ -147,7 +148,11 @@ class IncrementalStore:
         )
         encoded = dictionaries.encode_keys(valid.select("line_id", "ts_sec", "key"), batch_dictionary)
         write_store_events(
-            encoded.select("ts_sec", "key_id", "line_id"), f"{self.root}/events/batch={batch}", rows_per_file, "overwrite"
+            encoded.select("ts_sec", "key_id", "line_id"),
+            f"{self.root}/events/batch={batch}",
+            rows_per_file,
+            "overwrite",
+            day_folders=False,
         )
         if stop_before_commit:
             return self._batch_events(batch)
@@ -156,8 +161,8 @@ class IncrementalStore:
         return self._batch_events(batch)
 
     def _batch_events(self, batch: int) -> DataFrame:
-        rows = self.spark.read.schema("ts_sec long, key_id long, line_id long, day long")
-        return rows.parquet(f"{self.root}/events/batch={batch}").select("line_id", "ts_sec", "key_id")
+        rows = self.spark.read.parquet(f"{self.root}/events/batch={batch}")
+        return rows.select("line_id", "ts_sec", "key_id")
 
 
 def incremental_load_job(spark: SparkSession, tables: str) -> DataFrame:

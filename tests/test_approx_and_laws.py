@@ -283,3 +283,21 @@ def test_results_do_not_depend_on_zone_or_partitions(spark, tables, zone, parts)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     for n in names:
         assert after[n] == before[n], n
+
+
+def test_day_folder_store_prunes_folders_and_agrees(spark, tmp_path):
+    from logscope.operators.store import store_count, store_popular
+
+    # Made-up encoded events over 40 days, written both ways.
+    rows = spark.range(0, 40_000).select(
+        (F.col("id") * 86 + 1_438_387_200).alias("ts_sec"), (F.col("id") % 97).alias("key_id"), F.col("id").alias("line_id")
+    )
+    dic = spark.range(0, 97).select(F.col("id").alias("key_id"), F.concat(F.lit("k"), F.col("id")).alias("key"))
+    layout.write_store_events(rows, str(tmp_path / "days"), 2_000, day_folders=True)
+    layout.write_store_events(rows, str(tmp_path / "flat"), 2_000, day_folders=False)
+    days, flat = spark.read.parquet(str(tmp_path / "days")), spark.read.parquet(str(tmp_path / "flat"))
+    for prefix in ("2015-08", "2015-08-03", "2015-08-03 05"):
+        assert store_count(days, prefix).collect() == store_count(flat, prefix).collect()
+        assert store_popular(days, dic, prefix, 5).collect() == store_popular(flat, dic, prefix, 5).collect()
+    plan = store_count(days, "2015-08-03")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
