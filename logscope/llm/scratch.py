@@ -1,0 +1,34 @@
+"""Intermediate tables of one job, written below the cluster's shared folder.
+
+Writing a step and reading it back cuts the lineage: an executor lost later
+never forces earlier steps to run again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logscope.workspace import new_run_dir
+
+
+class Scratch:
+    """Tables of one run, each in its own folder, dropped as soon as nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = new_run_dir(spark, job)
+        self._made: dict[str, str] = {}
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new table and return it as read from there."""
+        path = f"{self._root}/{name}-{len(self._made)}"
+        df.write.option("compression", "zstd").parquet(path)
+        self._made[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object wrote; plans that read them must have run."""
+        jvm = self._spark.sparkContext._jvm
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
