@@ -9,7 +9,6 @@ without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,9 +34,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; nothing else is ever written there."""
+    """A folder for one run of ``job`` alone; Spark creates it with the first table written there."""
     root = checkpoint_root(spark)
-    path = f"{root}/logscope-runs/{job}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/logscope-runs/{job}-{uuid.uuid4().hex}"
