@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import substrings
+from logscope.llm import near_duplicates, substrings
 from logscope.sources.tables import read_table
 
 
@@ -25,3 +25,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = substrings.remove_repeats(docs, window=35)
     return cut.select("doc_id", "n_words", "n_removed", _words_digest(F.col("text")).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are at least 75 percent alike."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, shingle=5, percent=75)
