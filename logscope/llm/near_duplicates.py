@@ -34,6 +34,7 @@ SKETCH_BITS = 512
 SKETCH_SLACK = 0.3  # clusters take pairs whose estimate is this much below the wanted similarity
 BUCKET_BLOCK = 1024  # classes compared at once
 CLUSTER_BLOCK = 1_000_000  # shingles compared at once
+FILTER_BITS = 1 << 26  # 8 MB sent to each executor: spares most texts that no cluster needs; a full one only spares none
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, (SAMPLES, 1)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, (SAMPLES, 1)).astype(np.uint32)
@@ -150,12 +151,24 @@ def _sketch_links(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
         yield _edge_batch(a, b)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+def _key_filter(wanted: DataFrame) -> np.ndarray:
+    """A bitmap in which every ``row_key`` of ``wanted`` has its bit set; its size is fixed, others may hit too."""
+    place = F.pmod("row_key", F.lit(FILTER_BITS)) + 1  # bitmap functions count from 1
+    found = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in found.collect():
+        bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _sets(batches: Iterator[pa.RecordBatch], shingle: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        place = batch.column("row_key").to_numpy() % FILTER_BITS
+        batch = batch.filter(pa.array((bitmap[place >> 3] >> (place & 7)) & 1 == 1))
         found = [shingle_set(t, shingle) for t in texts(batch, "text")]
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
         sets = pa.ListArray.from_arrays(pa.array(offsets), longs(np.concatenate(found)) if found else pa.array([], pa.int64()))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("cluster", "blocks", "node")), sets], ["cluster", "blocks", "node", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("row_key"), sets], ["row_key", "shingles"])
 
 
 def _set_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -232,8 +245,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     placed = clusters.join(classes.select("node", "row_key", "n_shingles"), "node")
     volume = placed.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("blocks"))
     wanted = scratch.save("wanted", placed.join(volume, "cluster").select("row_key", "node", "cluster", "blocks"))
-    sets = keyed.select("row_key", "text").join(wanted, "row_key").mapInArrow(lambda b: _sets(b, shingle), "cluster long, blocks long, node long, shingles array<long>")
-    links = _block_pairs(sets, "cluster").mapInArrow(lambda b: _set_links(b, percent), "a long, b long")
+    bitmap = _key_filter(wanted)
+    sets = keyed.select("row_key", "text").mapInArrow(lambda b: _sets(b, shingle, bitmap), "row_key long, shingles array<long>")
+    links = _block_pairs(sets.join(wanted, "row_key").drop("row_key"), "cluster").mapInArrow(lambda b: _set_links(b, percent), "a long, b long")
     groups = connected_components(links, scratch, "groups")
 
     labelled = described.where("n_shingles > 0").join(groups, "node", "left").select("id", "node", F.coalesce("component", "node").alias("component"))
