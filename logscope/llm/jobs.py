@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import near_duplicates, substrings
+from logscope.llm import near_duplicates, substrings, url_blocks
 from logscope.sources.tables import read_table
 
+PAGE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
 
 def _words_digest(text: Column) -> Column:
     """SHA-256 of the words joined by single spaces."""
@@ -31,3 +33,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are at least 75 percent alike."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, shingle=5, percent=75)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by host and path rules and by links between addresses."""
+    pages = read_table(spark, tables_dir, "pages")
+    return url_blocks.judge_pages(pages, url_blocks.address_links(pages), PAGE_RULES)
