@@ -7,10 +7,12 @@ digests in place of long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import near_duplicates, substrings, url_blocks
+from logscope.llm import bpe, near_duplicates, phrase_index, substrings, url_blocks
 from logscope.sources.tables import read_table
 
 PAGE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -39,3 +41,20 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page may be used, by host and path rules and by links between addresses."""
     pages = read_table(spark, tables_dir, "pages")
     return url_blocks.judge_pages(pages, url_blocks.address_links(pages), PAGE_RULES)
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with the word-level vocabulary in ``TOKENIZER_DIR``, and decoded again."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, in runs of 13 words; from a twentieth on it is contaminated."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = phrase_index.find_contamination(docs, read_table(spark, tables_dir, "benchmark"), window=13)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), phrase_index.is_contaminated().alias("contaminated"),
+    )
