@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-PART = 12
-CACHE = 1_000_000  # stretches remembered by a worker before it starts afresh
+PART = 16
+CACHE = 600_000  # stretches a worker remembers before it forgets those not met lately
 _SPACES = re.compile("[ \n]+")
+_MARKS = ".,!?;:%$&*#"  # never in one token with a letter before them
 Tokens = list[tuple[int, int, int]]  # id, start, end
 
 
@@ -38,6 +39,7 @@ class Encoder:
         self._library.no_padding()
         self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
         size = self._library.get_vocab_size(with_added_tokens=True)
         self._names = [self._library.id_to_token(i) for i in range(size)]
 
@@ -91,15 +93,27 @@ class Encoder:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         split = [_SPACES.split(t) for t in texts]
         if len(self._known) > CACHE:
-            self._known = {"": b""}
-        known = self._known
-        new = list({w for words in split for w in words if w not in known})
-        short = [w for w in new if len(w) <= PART]
+            self._older, self._known = self._known, {"": b""}
+        known, older = self._known, self._older
+        ends = {}
+        for word in {w for words in split for w in words if w not in known}:
+            if word in older:
+                known[word] = older[word]
+                continue
+            core = word.rstrip(_MARKS)
+            ends[word] = (core, word[len(core) :]) if core and core[-1].isalpha() and core[-1] < "\u0500" else (word, "")
+        new = {w for pair in ends.values() for w in pair if w not in known}
+        plain = {w for w in new if len(w) <= PART and w.isascii() and w.isalpha()}
+        for word in plain:  # nothing to normalise or to split
+            known[word] = np.array([t.id for t in self._library.model.tokenize(word.lower())], "<u4").tobytes()
+        short = [w for w in new - plain if len(w) <= PART]
         for word, found in zip(short, self._library.encode_batch_fast(short, add_special_tokens=False), strict=True):
             known[word] = np.array(found.ids, "<u4").tobytes()
         for word in new:
             if len(word) > PART:
                 known[word] = self._encode_long(word)
+        for word, (core, mark) in ends.items():
+            known[word] = known[core] + known[mark]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:

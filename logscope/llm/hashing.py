@@ -17,6 +17,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in _LOWER.tolist()], np.uint8)
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -80,6 +81,11 @@ def word_hashes(text: np.ndarray, lower: bool = False) -> np.ndarray:
     return np.concatenate(out)
 
 
+def plain(text: np.ndarray) -> np.ndarray:
+    """A to Z folded, and ASCII marks replaced by spaces, so that they part words."""
+    return _PLAIN[text]
+
+
 def texts(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each value of a string column, without copying them; null gives none."""
     values = batch.column(column).cast(pa.large_binary())

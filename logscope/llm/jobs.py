@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import bpe, near_duplicates, phrase_index, substrings, url_blocks
+from logscope.llm import bpe, near_duplicates, phrase_index, quality, sharding, substrings, toxicity, url_blocks
 from logscope.sources.tables import read_table
 
 PAGE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
+SHARDS = {f"shard-{i:03d}": 1 for i in range(128)}
+
 
 def _words_digest(text: Column) -> Column:
     """SHA-256 of the words joined by single spaces."""
@@ -58,3 +60,35 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), phrase_index.is_contaminated().alias("contaminated"),
     )
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training shard of each document, out of 128 equal ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id")
+    return sharding.place(docs, "doc_id", SHARDS)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def _labelled(spark: SparkSession, tables_dir: str, docs: DataFrame, label: str) -> DataFrame:
+    labels = read_table(spark, tables_dir, "labels").where(f"{label} is not null").select("doc_id", label).dropDuplicates(["doc_id"])
+    return docs.join(labels, "doc_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two folds out of three."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = toxicity.train_toxicity(_labelled(spark, tables_dir, docs.where(_fold(3) != 1), "toxic"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four folds out of five."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.train_quality(_labelled(spark, tables_dir, docs.where(_fold(5) != 0), "quality"))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

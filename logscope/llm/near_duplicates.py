@@ -256,3 +256,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     out = described.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node")).join(heads, "node", "left")
     first = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias(id_col), "n_shingles", first.alias("component_id"), F.col("id").eqNullSafe(first).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input with one row of every group of near-duplicates, the one with the least id (null first).
+
+    Rows of one id with different texts count as different documents; of rows
+    equal in id and text one stays. Texts without words stay.
+    """
+    marked = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("document"), F.col(text_col).alias("text"))
+    groups = near_duplicates(marked, shingle, percent, "document", "text")
+    kept = groups.where("kept").select("document.id", "document.text_hash").distinct()
+    kept = kept.select(F.xxhash64("id", "text_hash").alias("row_key"))
+    keyed = docs.select(F.xxhash64(F.col(id_col), F.xxhash64(text_col)).alias("row_key"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)])
+    # the kept keys grow with the corpus, so they are never broadcast
+    one = keyed.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return one.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])

@@ -36,11 +36,12 @@ def item_terms(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
 
 def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Postings ``(row_key, term, at)`` of the given ``term`` hashes; ``row_key`` is ``xxhash64(id, text)``."""
-    words = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.posexplode(words_of(F.col(text_col))).alias("at", "word"))
+    keyed = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), words_of(F.col(text_col)).alias("words"))
+    words = keyed.select("row_key", F.posexplode("words").alias("at", "word"))
     return words.select("row_key", "at", F.xxhash64("word").alias("term")).join(terms.select("term").distinct(), "term")
 
 
-def _rarest(places: DataFrame, index: DataFrame, window: int) -> DataFrame:
+def rarest_terms(places: DataFrame, index: DataFrame, window: int) -> DataFrame:
     """The two rarest terms of every run of ``window`` words of an item (of the whole item if shorter)."""
     common = index.groupBy("term").agg(F.count("*").alias("postings"))
     run = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
@@ -49,9 +50,9 @@ def _rarest(places: DataFrame, index: DataFrame, window: int) -> DataFrame:
     return whole.select("item", "length", F.explode(F.slice("run", 1, 2)).alias("r")).select("item", "length", "r.place", "r.term").distinct()
 
 
-def alignments(index: DataFrame, places: DataFrame, window: int) -> DataFrame:
+def alignments(index: DataFrame, rare: DataFrame) -> DataFrame:
     """Where an item may lie: ``(row_key, item, shift)``, with the item's first word at document word ``shift``."""
-    moved = index.join(_rarest(places, index, window), "term").select("row_key", "item", "length", (F.col("at") - F.col("place")).alias("shift"))
+    moved = index.join(rare, "term").select("row_key", "item", "length", (F.col("at") - F.col("place")).alias("shift"))
     agreed = moved.groupBy("row_key", "item", "length", "shift").agg(F.count("*").alias("lists"))
     return agreed.where(F.col("lists") >= F.least(F.lit(2), F.col("length"))).select("row_key", "item", "shift")
 
@@ -62,7 +63,7 @@ def proximity_matches(index: DataFrame, places: DataFrame, slack: int = 10, shar
     Returns ``(row_key, item, found long)`` where at least ``share`` of the
     item's rare terms occur with shifts that differ by less than ``2 * slack``.
     """
-    rare = _rarest(places, index, window)
+    rare = rarest_terms(places, index, window)
     total = rare.groupBy("item").agg(F.count("*").alias("rare"))
     moved = index.join(rare, "term").select("row_key", "item", "place", F.floor((F.col("at") - F.col("place")) / slack).alias("zone"))
     zones = moved.select("row_key", "item", "place", F.explode(F.array("zone", F.col("zone") + 1)).alias("zone")).distinct()
@@ -84,9 +85,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, id_c
     places = scratch.save("places", item_terms(items, item_col, "text"))
     index = scratch.save("index", build_index(docs, places, id_col, text_col))
     wording = places.groupBy("item").agg(F.first("item_id").cast("string").alias("item_id"), F.expr("transform(array_sort(collect_list(struct(place, word))), x -> x.word)").alias("wording"))
-    found = alignments(index, places, window).join(wording, "item")
+    rare = scratch.save("rare", rarest_terms(places, index, window))
+    found = alignments(index, rare).join(wording, "item")
     by_doc = scratch.save("alignments", found.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "shift", "wording")).alias("candidates")))
-    scratch.drop("index", "places")
+    scratch.drop("index", "places", "rare")
 
     others = [c for c in docs.columns if c not in ("n_words", "n_hit", "item_ids")]
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])

@@ -82,3 +82,10 @@ def test_components_of_chains_stars_and_rings(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Scratch(spark, "test"))
     want = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(10, 40)]} | {50: 50, 51: 50, 52: 50}
     assert {r.node: r.component for r in found.collect()} == want and found.count() == len(want)
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(3, "a b c d e f", "x"), (2, "a  b c d e F", "y"), (2, "a  b c d e F", "y"), (2, "other words", "z"), (None, None, None), (4, "", "w")]
+    out = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, row_key string"))
+    assert out.columns == ["doc_id", "text", "row_key"]
+    assert sorted(r.row_key or "" for r in out.collect()) == ["", "w", "y", "z"]
