@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 PART = 16
-CACHE = 600_000  # stretches a worker remembers before it forgets those not met lately
+CACHE = 200_000  # stretches a worker remembers before it forgets those not met lately
 _SPACES = re.compile("[ \n]+")
 _MARKS = ".,!?;:%$&*#"  # never in one token with a letter before them
 Tokens = list[tuple[int, int, int]]  # id, start, end
