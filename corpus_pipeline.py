@@ -19,8 +19,8 @@ from logscope.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier trained on the ``toxic`` labels does not reject."""
-    labels = read_table(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = toxicity.train_toxicity(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels")
+    model = toxicity.train_toxicity(toxicity.labelled_sample(docs.select("doc_id", "text", "lang"), labels))
     return toxicity.score_toxicity(docs, model).where("not toxic").select(docs.columns)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm import bpe, near_duplicates, phrase_index, quality, sharding, substrings, toxicity, url_blocks
+from logscope.llm.scratch import Scratch
 from logscope.sources.tables import read_table
 
 PAGE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -73,15 +74,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
-def _labelled(spark: SparkSession, tables_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    labels = read_table(spark, tables_dir, "labels").where(f"{label} is not null").select("doc_id", label).dropDuplicates(["doc_id"])
-    return docs.join(labels, "doc_id")
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two folds out of three."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    model = toxicity.train_toxicity(_labelled(spark, tables_dir, docs.where(_fold(3) != 1), "toxic"))
+    labels = read_table(spark, tables_dir, "labels").where(_fold(3) != 1)
+    model = toxicity.train_toxicity(toxicity.labelled_sample(docs, labels))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic")
 
@@ -89,6 +86,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels of four folds out of five."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = quality.train_quality(_labelled(spark, tables_dir, docs.where(_fold(5) != 0), "quality"))
-    scored = quality.score_quality(docs, model)
+    stats = Scratch(spark, "quality").save("stats", quality.with_statistics(docs))
+    labels = read_table(spark, tables_dir, "labels").where(_fold(5) != 0).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    model = quality.train_quality(stats.join(labels, "doc_id"))
+    scored = quality.score_quality(stats, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -72,7 +72,19 @@ class QualityModel:
 def _stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [text_statistics(t).tolist() for t in texts(batch, "text")]
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column("label")], ["stats", "label"])
+        yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(found, pa.list_(pa.float64()))], ["rest", "stats"])
+
+
+def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The input with ``stats array<double>`` in place of its text; a column of that name is replaced.
+
+    Null, empty and blank texts have zeros.
+    """
+    others = [c for c in docs.columns if c not in (text_col, "stats")]
+    rest = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    rows = docs.select(rest.alias("rest"), F.col(text_col).alias("text"))
+    out = rows.mapInArrow(_stats, f"rest {rows.schema['rest'].dataType.simpleString()}, stats array<double>")
+    return out.select(*[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(others)], "stats")
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -104,12 +116,11 @@ def _isotonic(value: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return np.repeat([p[0] for p in pools], [int(p[2]) for p in pools])
 
 
-def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", seed: int = 11) -> QualityModel:
-    """Fit on all labelled rows. Rows without label are ignored; without any, every score is one half."""
+def train_quality(labelled: DataFrame, label_col: str = "quality", seed: int = 11) -> QualityModel:
+    """Fit on all labelled rows of ``with_statistics``. Rows without label are ignored; without any, every score is one half."""
     random = np.random.default_rng(seed)
     scratch = Scratch(labelled.sparkSession, "quality")
-    rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    stats = scratch.save("stats", rows.mapInArrow(_stats, "stats array<double>, label double"))
+    stats = scratch.save("labelled", labelled.where(F.col(label_col).isNotNull()).select("stats", F.col(label_col).cast("double").alias("label")))
     sums = stats.select(F.posexplode("stats").alias("i", "v")).groupBy("i").agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("scale")).orderBy("i").collect()
     size = len(text_statistics(np.empty(0, np.uint8)))
     mean, scale = np.array([[r.mean, r.scale] for r in sums]).T if sums else np.zeros((2, size))
@@ -126,19 +137,14 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
 
 def _apply(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        stats = np.array([text_statistics(t) for t in texts(batch, "text")]).reshape(batch.num_rows, -1)
-        yield pa.RecordBatch.from_arrays([batch.column("rest"), batch.column("text"), pa.array(model.score(stats) if len(stats) else np.zeros(0))], ["rest", "text", "score"])
-
+        score = model.score(_matrix(batch)) if batch.num_rows else np.zeros(0)
+        yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(score)], ["rest", "score"])
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """All input columns, then ``score double`` between 0 and 1, which replaces a column of that name.
 
-    Null, empty and blank texts share the score of a text without words.
-    """
-    others = [c for c in docs.columns if c not in (text_col, "score")]
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """The columns of ``with_statistics`` with ``score double`` (0 to 1) in place of ``stats``; a column ``score`` is replaced."""
+    others = [c for c in described.columns if c not in ("stats", "score")]
     rest = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
-    rows = docs.select(rest.alias("rest"), F.col(text_col).alias("text"))
-    kind = rows.schema["rest"].dataType.simpleString()
-    out = rows.mapInArrow(lambda b: _apply(b, model), f"rest {kind}, text string, score double")
-    columns = {c: F.col(f"rest.c{i}").alias(c) for i, c in enumerate(others)} | {text_col: F.col("text").alias(text_col)}
-    return out.select(*[columns[c] for c in docs.columns if c in columns], "score")
+    rows = described.select(rest.alias("rest"), "stats")
+    out = rows.mapInArrow(lambda b: _apply(b, model), f"rest {rows.schema['rest'].dataType.simpleString()}, score double")
+    return out.select(*[F.col(f"rest.c{i}").alias(c) for i, c in enumerate(others)], "score")

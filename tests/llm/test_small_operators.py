@@ -66,6 +66,7 @@ def test_toxicity_learns_words(spark):
 def test_quality_on_held_out_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     rows = spark.read.parquet(f"{tables}/documents.parquet").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
+    rows = quality.with_statistics(rows)
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = quality.train_quality(rows.where(~held))
     out = quality.score_quality(rows.where(held), model).select("quality", "score").toPandas()
@@ -73,6 +74,6 @@ def test_quality_on_held_out_documents(spark, data_dir):
     good = out["quality"] == 1
     auc = (rank[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
     assert auc > 0.85, auc
-    odd = quality.score_quality(spark.createDataFrame([(None, "x"), ("", "y")], "text string, score string"), model).collect()
-    assert odd[0].score == odd[1].score
+    odd = quality.with_statistics(spark.createDataFrame([(None, "x"), ("", "y")], "text string, score string"))
+    assert len({r.score for r in quality.score_quality(odd, model).collect()}) == 1
     assert quality.score_quality(rows.limit(0), quality.train_quality(rows.limit(0))).count() == 0
