@@ -86,6 +86,13 @@ def plain(text: np.ndarray) -> np.ndarray:
     return _PLAIN[text]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is built from a batch stays small."""
+    for batch in batches:
+        for i in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(i, rows)
+
+
 def texts(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each value of a string column, without copying them; null gives none."""
     values = batch.column(column).cast(pa.large_binary())

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.components import connected_components
-from logscope.llm.hashing import longs, mix, prefix_sums, run_hashes, texts, word_hashes
+from logscope.llm.hashing import longs, mix, prefix_sums, run_hashes, slices, texts, word_hashes
 from logscope.llm.scratch import Scratch
 
 BANDS, ROWS = 32, 4
@@ -72,7 +72,7 @@ def _most_bits(similarity: float) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         size, node, sketches, bands = [], [], [], []
         for text in texts(batch, "text"):
             found = shingle_set(text, shingle)
@@ -162,7 +162,7 @@ def _key_filter(wanted: DataFrame) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         place = batch.column("row_key").to_numpy() % FILTER_BITS
         batch = batch.filter(pa.array((bitmap[place >> 3] >> (place & 7)) & 1 == 1))
         found = [shingle_set(t, shingle) for t in texts(batch, "text")]

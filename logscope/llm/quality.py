@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.hashing import texts, word_bounds, word_hashes
+from logscope.llm.hashing import slices, texts, word_bounds, word_hashes
 from logscope.llm.scratch import Scratch
 
 FEATURES, RIDGE, KERNEL_WIDTH, STEPS = 96, 1e-3, 4.0, 500
@@ -70,7 +70,7 @@ class QualityModel:
 
 
 def _stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found = [text_statistics(t).tolist() for t in texts(batch, "text")]
         yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(found, pa.list_(pa.float64()))], ["rest", "stats"])
 

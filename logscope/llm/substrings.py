@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.hashing import longs, prefix_sums, run_hashes, texts, word_bounds, word_hashes
+from logscope.llm.hashing import longs, prefix_sums, run_hashes, slices, texts, word_bounds, word_hashes
 from logscope.llm.scratch import Scratch
 
 ANCHOR_WORDS = 10
@@ -47,7 +47,7 @@ def _edges(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         keys = batch.column("row_key").to_numpy(zero_copy_only=False)
         rows: list[list[np.ndarray]] = [[np.empty(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64, np.uint64)]]
         for key, text in zip(keys, texts(batch, "text"), strict=True):
@@ -67,7 +67,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 
 
 def _single_edges(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows: list[list[np.ndarray]] = [[np.empty(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64)]]
         wanted = batch.column("pieces").to_pylist()
         keys = batch.column("row_key").to_numpy(zero_copy_only=False)
@@ -139,7 +139,7 @@ def repeated_paths(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
 def _compact(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Join pieces that follow each other in all their copies into one path."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("copies", pa.int64())]))
-    for batch in batches:
+    for batch in slices(batches):
         out = []
         for hits in batch.column("hits"):
             h = hits.values
@@ -154,7 +154,7 @@ def _compact(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         kept, total, removed = [], [], []
         paths = batch.column("paths")
         for i, text in enumerate(texts(batch, "text")):
