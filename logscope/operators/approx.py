@@ -64,15 +64,17 @@ def heavy_hitters(
     log: DataFrame,
     prefix: str,
     phi: float = 0.001,
-    eps: float = 0.0005,
+    eps: float | None = None,
     key: str = "key",
 ) -> DataFrame:
     """``(rank, key, approx_hits)`` of keys holding more than ``phi`` of the period's rows.
 
     Every key above ``phi * N`` is reported, none below ``(phi - eps) * N``,
     and each ``approx_hits`` is within ``eps * N`` of the exact hits. Memory
-    per task is ``ceil(1 / eps)`` counters whatever the number of keys.
+    per task is ``ceil(1 / eps)`` counters whatever the number of keys. By
+    default ``eps`` is 0.0005, and half of ``phi`` where that is less.
     """
+    eps = min(0.0005, phi / 2) if eps is None else eps
     if not 0 < eps <= phi:
         raise ValueError("need 0 < eps <= phi")
     k = math.ceil(1 / eps)

@@ -128,8 +128,9 @@ def test_write_log_laws(spark, tables, valid_rows, tmp_path):
     assert sum(s["n_rows"] for s in spans) == len(valid_rows)
     for a, b in zip(spans, spans[1:]):
         assert a["max_time"] <= b["min_time"]
-    back = spark.read.parquet(str(tmp_path / "store")).select("line_id", "ts_sec", "key").collect()
-    assert sorted(back) == sorted((r["line_id"], r["ts_sec"], r["key"]) for r in valid_rows)
+    back = spark.read.parquet(str(tmp_path / "store"))
+    assert back.columns == ["ts_sec", "key"]
+    assert sorted(back.collect()) == sorted((r["ts_sec"], r["key"]) for r in valid_rows)
 
 
 def test_period_filter_skips_files_of_the_store(spark, tmp_path):

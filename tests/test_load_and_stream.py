@@ -144,3 +144,19 @@ def test_stream_lines_equal_batch_parse(spark, tables, tmp_path):
     streams.ingest_lines(sources.log_line_stream(spark, f"{folder}/*"), out, str(tmp_path / "cp")).awaitTermination()
     want = valid_log(lines).select("line_id", "ts_sec", "key")
     assert sorted(streams.read_ingested_lines(spark, out).collect()) == sorted(want.collect())
+
+
+def test_log_file_landed_in_parts_keeps_every_line(spark, tmp_path):
+    from logscope.streaming import jobs as stream_jobs
+
+    schema = "line_id long, file_name string, line binary"
+    # lines made up for this test; "broken" has no tab and is rejected
+    lines = [(i, "raw/a.tsv", b"broken" if i % 3 == 0 else b"2015-08-01 00:00:0%d\tk" % i) for i in range(8)]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for part in (lines[:3], lines[3:6], lines[:6], lines[4:]):
+        spark.createDataFrame(part, schema).repartition(2).write.mode("append").parquet(landing)
+        for job, name in ((stream_jobs.ingest_lines, "lines"), (stream_jobs.reject_monitor, "rejects")):
+            job(spark.readStream.schema(schema).parquet(landing), f"{out}/{name}", f"{out}/{name}-state").awaitTermination()
+    stored = [r.line_id for r in stream_jobs.read_ingested_lines(spark, f"{out}/lines").collect()]
+    assert sorted(stored) == [1, 2, 4, 5, 7]
+    assert [(r.n_lines, r.n_files) for r in stream_jobs.read_reject_monitor(spark, f"{out}/rejects").collect()] == [(3, 1)]
