@@ -18,14 +18,16 @@ from pyspark.sql import Window
 
 from logscope.llm.scratch import Scratch
 
-_APART = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order; none for null."""
-    spaced = F.trim(F.translate(F.coalesce(text, F.lit("")), _APART + _UPPER, " " * len(_APART) + _LOWER))
-    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " +"))
+    text = F.coalesce(text, F.lit(""))
+    plain = F.octet_length(text) == F.length(text)
+    # lower() is much faster than translate(), but would also fold letters beyond ASCII
+    folded = F.when(plain, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def item_terms(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
