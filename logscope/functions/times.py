@@ -15,9 +15,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 FIXED_YEAR_SECONDS = 365 * SECONDS_PER_DAY
 
-# Largest year accepted for a log time or a prefix (the usual calendar range of
-# date libraries; later years are treated as impossible dates).
-MAX_YEAR = 262_143
+# The last whole year that Spark's date type holds; later years are treated as impossible dates.
+MAX_YEAR = 5_881_579
 
 GRAINS = ("year", "month", "day", "hour", "minute", "second")
 

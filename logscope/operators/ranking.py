@@ -5,8 +5,8 @@ Three tools cover every ordering need of the library:
 * :func:`positions` gives every row its 0-based place in a total order. Rows are
   range-partitioned and sorted by Spark, the sorted partitions are
   checkpointed so their contents cannot change on a retry, and each partition
-  adds the sizes of the partitions before it. Only one number per partition
-  reaches the driver.
+  adds the sizes of the partitions before it, joined as a small table of one
+  row per partition.
 * :func:`top_rows` keeps the first ``size`` rows of a total order. Small sizes
   use Spark's bounded top-k (``TakeOrderedAndProject``); unbounded sizes use
   :func:`positions`.
@@ -90,13 +90,12 @@ def positions(df: DataFrame, order: Order, name: str = "position", partitions: i
         .withColumn("_in_part", F.monotonically_increasing_id() - F.shiftleft(part, 33))
         .checkpoint(eager=True)
     )
-    sizes = dict(sorted_parts.groupBy("_part").count().collect())
-    offsets, running = [], 0
-    for p in range(n):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (F.col("_part") + 1).cast("int"))
-    return sorted_parts.withColumn(name, offset + F.col("_in_part")).drop("_part", "_in_part")
+    # One row per partition, so at most MAX_RANGE_PARTITIONS of them: small enough to number in one task and to broadcast.
+    sizes = sorted_parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    offsets = F.broadcast(sizes.select("_part", before.alias("_before")))
+    placed = sorted_parts.join(offsets, "_part")
+    return placed.withColumn(name, F.col("_before") + F.col("_in_part")).drop("_part", "_in_part", "_before")
 
 
 def top_rows(df: DataFrame, order: Order, size: int | None, rank: str = "rank") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logscope.operators import approx, dictionary, events, layout, periods, quality, ranges, requests
 from logscope.operators.bursts import key_bursts
 from logscope.operators.forecast import hourly_volume_forecast as forecast_hourly_volume
-from logscope.operators.store import read_store, store_count, store_popular
+from logscope.operators.store import read_store, store_count, store_popular, store_requests
 from logscope.operators.validate import validate_log as split_valid
 from logscope.operators.validate import write_quarantine
 from logscope.sources.events import shared_events_log
@@ -116,27 +116,37 @@ def stored_popular_keys(spark: SparkSession, tables: str, prefix: str = "2015-06
     )
 
 
-def _loaded_store(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """Load the raw log into a fresh store and open it as ``(events, dictionary)``."""
+def _loaded_store(spark: SparkSession, tables: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Open the store at ``store`` as ``(events, dictionary)``; without one, load the raw log into a fresh store first."""
     from logscope.plans.load import load_log
 
+    if store:
+        return read_store(spark, store)
     path = new_run_dir(spark, "served-store")
     load_log(_lines(spark, tables), path)
     return read_store(spark, path)
 
 
-def store_count_keys(spark: SparkSession, tables: str, prefix: str = "2015-11") -> DataFrame:
+def store_count_keys(spark: SparkSession, tables: str, prefix: str = "2015-11", store: str | None = None) -> DataFrame:
     """Count answered from the loaded store: the period filter prunes its time-clustered files."""
-    events_, _ = _loaded_store(spark, tables)
+    events_, _ = _loaded_store(spark, tables, store)
     return store_count(events_, prefix)
 
 
-def store_popular_keys(spark: SparkSession, tables: str, prefix: str = "2015", size: int | None = 3) -> DataFrame:
+def store_popular_keys(
+    spark: SparkSession, tables: str, prefix: str = "2015", size: int | None = 3, store: str | None = None
+) -> DataFrame:
     """Popular answered from the loaded store, keys decoded only for the winning ids."""
-    events_, dictionary_ = _loaded_store(spark, tables)
+    events_, dictionary_ = _loaded_store(spark, tables, store)
     return store_popular(events_, dictionary_, prefix, size).select("rank", "key", "hits")
 
 
+def serve_store_requests(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """The request table answered from the loaded store, reading only the days asked for."""
+    events_, dictionary_ = _loaded_store(spark, tables, store)
+    return store_requests(events_, dictionary_, _requests(spark, tables))
+
+
 # ------------------------------------------------------------------ layout
 
 

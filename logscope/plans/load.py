@@ -6,12 +6,13 @@ A store folder holds three Parquet tables:
 * ``events`` - ``(ts_sec, key_id, line_id)`` in time-sorted files (in
   ``day=`` folders once the store is large), so period filters skip folders
   and row groups;
-* ``manifest`` - ``(file_name, loaded_at, batch)``, one row per loaded file.
+* ``manifest`` - ``(file_name, loaded_at, batch)``, one row per loaded file
+  (incremental stores only).
 
-Incremental loads write every batch under its own ``batch=`` folder and record
-its files in the manifest last. A batch whose manifest rows are missing was
-stopped part-way; readers ignore it and the next run loads its files again, so
-no file is ever counted twice.
+Incremental loads write every batch under its own ``batch=`` folder and, last
+of all, one row for it in ``commits``. A batch without that row was stopped
+part-way; readers ignore it and the next run loads its files again, so no file
+is ever counted twice.
 """
 
 from __future__ import annotations
@@ -102,14 +103,20 @@ class IncrementalStore:
             return self.spark.createDataFrame([], schema)
 
     def manifest(self) -> DataFrame:
-        return self._read("manifest", "file_name string, loaded_at timestamp, batch long")
+        return self._committed("manifest", "file_name string, loaded_at timestamp")
 
     def committed_batches(self) -> DataFrame:
-        return self.manifest().select("batch").distinct()
+        return self._read("commits", "committed_at timestamp, batch long").select("batch").distinct()
+
+    def _commit(self, batch: int) -> None:
+        """Make a batch count, even one without files."""
+        row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+        row.write.mode("overwrite").parquet(f"{self.root}/commits/batch={batch}")
 
     def _committed(self, name: str, schema: str) -> DataFrame:
         rows = self._read(name, schema + ", batch long")
-        return rows.join(F.broadcast(self.committed_batches()), "batch", "left_semi")
+        batches, _ = broadcast_if_small(self.committed_batches())
+        return rows.join(batches, "batch", "left_semi")
 
     def dictionary(self) -> DataFrame:
         return self._committed("dictionary", "key_id long, key string").select("key_id", "key")
@@ -122,6 +129,7 @@ class IncrementalStore:
         dictionary.select("key_id", "key").write.mode("overwrite").parquet(f"{self.root}/dictionary/batch=0")
         first = manifest.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
         first.write.mode("overwrite").parquet(f"{self.root}/manifest/batch=0")
+        self._commit(0)
 
     def load(self, lines: DataFrame, rows_per_file: int = ROWS_PER_FILE, stop_before_commit: bool = False) -> DataFrame:
         """Load every file of ``lines`` not yet committed; return this batch's ``(line_id, ts_sec, key_id)``."""
@@ -156,8 +164,9 @@ class IncrementalStore:
         )
         if stop_before_commit:
             return self._batch_events(batch)
-        commits = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
-        commits.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch}")
+        files = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
+        files.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch}")
+        self._commit(batch)
         return self._batch_events(batch)
 
     def _batch_events(self, batch: int) -> DataFrame:

@@ -7,7 +7,7 @@ rather than silently replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.parsing import (
@@ -25,16 +25,20 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw TSV log files into ``(line_id, file_name, line)`` rows.
 
     Files are split on ``\\n`` only, so a CR before it stays in the line and is
-    handled like the collected tables. ``line_id`` orders lines by file, then by
-    position in the file, as a raw collection is numbered; it is unique but not
-    dense. Compressed files (``.gz``, ``.bz2``) are read directly.
+    handled like the collected tables. ``line_id`` numbers lines from 0 by file
+    path, then by position in the file. Compressed files (``.gz``, ``.bz2``) are
+    read directly.
     """
     raw = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").cast("binary").alias("line"),
-    )
+    split = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start")]
+    lines = raw.select(F.monotonically_increasing_id().alias("_row"), *split, F.col("value").cast("binary").alias("line"))
+    # Spark reads large splits first, so each split's lines are moved to the split's place in input order.
+    # One row per split of the input: small enough to number in one task and to broadcast.
+    splits = lines.groupBy("file_name", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("file_name", "_start")) - F.col("_size")
+    places = F.broadcast(splits.select("file_name", "_start", (before - F.col("_first")).alias("_move")))
+    placed = lines.join(places, ["file_name", "_start"])
+    return placed.select((F.col("_row") + F.col("_move")).alias("line_id"), "file_name", "line")
 
 
 def spread_input(lines: DataFrame) -> DataFrame:
