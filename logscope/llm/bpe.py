@@ -96,7 +96,7 @@ class Encoder:
             self._older, self._known = self._known, {"": b""}
         known, older = self._known, self._older
         ends = {}
-        for word in {w for words in split for w in words if w not in known}:
+        for word in set().union(*split).difference(known):
             if word in older:
                 known[word] = older[word]
                 continue
