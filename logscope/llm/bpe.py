@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 PART = 16
 CACHE = 200_000  # stretches a worker remembers before it forgets those not met lately
+LETTERS = 0x250  # Latin letters end here; they never merge with each other when normalised
 _SPACES = re.compile("[ \n]+")
 _MARKS = ".,!?;:%$&*#"  # never in one token with a letter before them
 Tokens = list[tuple[int, int, int]]  # id, start, end
@@ -42,6 +43,15 @@ class Encoder:
         self._older: dict[str, bytes] = {}
         size = self._library.get_vocab_size(with_added_tokens=True)
         self._names = [self._library.id_to_token(i) for i in range(size)]
+        self._letters = {c: form for c in range(65, LETTERS) if chr(c).isalpha() and (form := self._form(chr(c)))}
+        self._is_plain = re.compile(f"[{''.join(map(chr, self._letters))}]+").fullmatch
+
+    def _form(self, letter: str) -> str:
+        """How the vocabulary spells a letter; empty if it does not become one piece."""
+        if self._library.normalizer:
+            letter = self._library.normalizer.normalize_str(letter)
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(letter)
+        return pieces[0][0] if len(pieces) == 1 else ""
 
     def _tokens(self, texts: list[str]) -> list[Tokens]:
         found = self._library.encode_batch(texts, add_special_tokens=False)
@@ -103,9 +113,10 @@ class Encoder:
             core = word.rstrip(_MARKS)
             ends[word] = (core, word[len(core) :]) if core and core[-1].isalpha() and core[-1] < "\u0500" else (word, "")
         new = {w for pair in ends.values() for w in pair if w not in known}
-        plain = {w for w in new if len(w) <= PART and w.isascii() and w.isalpha()}
-        for word in plain:  # nothing to normalise or to split
-            known[word] = np.array([t.id for t in self._library.model.tokenize(word.lower())], "<u4").tobytes()
+        plain = {w for w in new if len(w) <= PART and self._is_plain(w)}
+        tokenize, letters = self._library.model.tokenize, self._letters
+        for word in plain:  # each letter is normalised by itself, and nothing is split
+            known[word] = np.array([t.id for t in tokenize(word.translate(letters))], "<u4").tobytes()
         short = [w for w in new - plain if len(w) <= PART]
         for word, found in zip(short, self._library.encode_batch_fast(short, add_special_tokens=False), strict=True):
             known[word] = np.array(found.ids, "<u4").tobytes()
