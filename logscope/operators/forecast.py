@@ -18,15 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_day_number
+from logscope.workspace import checkpoint_root
 
 QUANTILE_ACCURACY = 10_000
 
 
 def hourly_series(log: DataFrame, ts: str = "ts_sec") -> DataFrame:
-    """``(hour_start, hits)`` for every hour from the first to the last event, empty hours as 0."""
+    """``(hour_start, hits)`` for every hour from the first to the last event, empty hours as 0.
+
+    The hourly sums are checkpointed, so the log is read once however often the series is used.
+    """
+    checkpoint_root(log.sparkSession)
     hourly = log.groupBy((F.col(ts) - F.pmod(F.col(ts), F.lit(SECONDS_PER_HOUR))).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("hits")
-    )
+    ).checkpoint()
     span = hourly.agg(F.min("hour_start"), F.max("hour_start")).first()
     if span[0] is None:
         return hourly

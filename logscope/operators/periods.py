@@ -9,7 +9,7 @@ bounded by the calendar, which is what makes their small global windows safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.times import (
@@ -23,6 +23,7 @@ from logscope.functions.times import (
 )
 from logscope.operators.ranges import POPULAR_ORDER
 from logscope.operators.ranking import effective_limit, rank_within, top_rows
+from logscope.workspace import checkpoint_root
 
 
 def _hits_and_distinct(df: DataFrame, group: list[str], key: str = "key") -> DataFrame:
@@ -196,31 +197,44 @@ def new_keys_by_day(log: DataFrame, ts: str = "ts_sec", key: str = "key") -> Dat
 def distinct_keys_trailing(log: DataFrame, days: int = 7, ts: str = "ts_sec", key: str = "key") -> DataFrame:
     """``(day, distinct_keys_<n>d, hits_<n>d)`` for every date of the span over the trailing ``days`` days.
 
-    Each distinct ``(day, key)`` pair is copied to the ``days`` dates whose
-    window it falls in, so the count stays exact without holding any key set.
+    A key counts from each of its days until ``days`` days later, or until its
+    next day if that comes first. Only these starts and ends are added up per
+    date, and running sums over the calendar give the windows exactly.
     """
     day_keys = log.groupBy(utc_day_number(F.col(ts)).alias("_day"), F.col(key).alias("key")).agg(
         F.count(F.lit(1)).alias("_hits")
     )
-    span = day_keys.agg(F.min("_day"), F.max("_day")).first()
+    # One row per day of a key: a small, bounded window.
+    next_day = F.lead("_day").over(Window.partitionBy("key").orderBy("_day"))
+    left = F.col("_day") + F.lit(days)
+
+    def mark(day: Column, distinct: int, hits: Column) -> Column:
+        return F.struct(day.alias("_target"), F.lit(distinct).alias("_distinct"), hits.alias("_hits"))
+
+    marks = day_keys.withColumn("_next", next_day).select(
+        F.inline(
+            F.array(
+                mark(F.col("_day"), 1, F.col("_hits")),
+                mark(F.least(left, F.col("_next")), -1, F.lit(0).cast("long")),
+                mark(left, 0, -F.col("_hits")),
+            )
+        )
+    )
+    checkpoint_root(log.sparkSession)
+    changes = marks.groupBy("_target").agg(F.sum("_distinct").alias("_distinct"), F.sum("_hits").alias("_hits")).checkpoint()
+    span = changes.agg(F.min("_target"), F.max("_target")).first()
     spark = log.sparkSession
     suffix = f"{days}d"
     if span[0] is None:
         return spark.createDataFrame([], f"day date, distinct_keys_{suffix} long, hits_{suffix} long")
-    first, last = int(span[0]), int(span[1])
-    spread = (
-        day_keys.select("_day", "key", "_hits", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset"))
-        .select((F.col("_day") + F.col("_offset")).alias("_target"), "key", "_hits")
-        .where(F.col("_target") <= last)
-    )
-    per_key = spread.groupBy("_target", "key").agg(F.sum("_hits").alias("_hits"))
-    windowed = per_key.groupBy("_target").agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_hits").alias("_hits"))
+    first, last = int(span[0]), int(span[1]) - days
+    running = Window.orderBy("_target").rowsBetween(Window.unboundedPreceding, 0)
     calendar = spark.range(first, last + 1).withColumnRenamed("id", "_target")
-    filled = calendar.join(windowed, "_target", "left")
+    filled = calendar.join(changes, "_target", "left")
     return filled.select(
         F.date_from_unix_date(F.col("_target").cast("int")).alias("day"),
-        F.coalesce("_distinct", F.lit(0)).cast("long").alias(f"distinct_keys_{suffix}"),
-        F.coalesce("_hits", F.lit(0)).cast("long").alias(f"hits_{suffix}"),
+        F.coalesce(F.sum("_distinct").over(running), F.lit(0)).cast("long").alias(f"distinct_keys_{suffix}"),
+        F.coalesce(F.sum("_hits").over(running), F.lit(0)).cast("long").alias(f"hits_{suffix}"),
     )
 
 

@@ -12,7 +12,7 @@ A store folder holds three Parquet tables:
 Incremental loads write every batch under its own ``batch=`` folder and, last
 of all, one row for it in ``commits``. A batch without that row was stopped
 part-way; readers ignore it and the next run loads its files again, so no file
-is ever counted twice.
+is ever counted twice. Loads never replace tables that are already there.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def stage_parsed(lines: DataFrame, path: str) -> DataFrame:
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
-    parsed.write.mode("overwrite").parquet(path)
+    parsed.write.parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
@@ -111,7 +111,7 @@ class IncrementalStore:
     def _commit(self, batch: int) -> None:
         """Make a batch count, even one without files."""
         row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        row.write.mode("overwrite").parquet(f"{self.root}/commits/batch={batch}")
+        row.write.parquet(f"{self.root}/commits/batch={batch}")
 
     def _committed(self, name: str, schema: str) -> DataFrame:
         rows = self._read(name, schema + ", batch long")
@@ -126,9 +126,9 @@ class IncrementalStore:
 
     def seed(self, dictionary: DataFrame, manifest: DataFrame) -> None:
         """Start from an earlier load: its dictionary and its list of loaded files (batch 0)."""
-        dictionary.select("key_id", "key").write.mode("overwrite").parquet(f"{self.root}/dictionary/batch=0")
+        dictionary.select("key_id", "key").write.parquet(f"{self.root}/dictionary/batch=0")
         first = manifest.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-        first.write.mode("overwrite").parquet(f"{self.root}/manifest/batch=0")
+        first.write.parquet(f"{self.root}/manifest/batch=0")
         self._commit(0)
 
     def load(self, lines: DataFrame, rows_per_file: int = ROWS_PER_FILE, stop_before_commit: bool = False) -> DataFrame:
@@ -139,9 +139,9 @@ class IncrementalStore:
         files, _ = broadcast_if_small(pending_files)
         pending = lines.join(files, "file_name", "left_semi")
         staged = stage_parsed(pending, f"{self.root}/_staging/batch={batch}")
-        staged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/quarantine/batch={batch}")
+        staged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.parquet(
+            f"{self.root}/quarantine/batch={batch}"
+        )
         valid = staged.where(F.col("reason").isNull()).select("line_id", "file_name", "ts_sec", "key")
         known = self.dictionary()
         fresh = dictionaries.missing_keys(valid, known)
@@ -150,7 +150,7 @@ class IncrementalStore:
         new_ids = positions(fresh.select("key", "first_line_id"), [("first_line_id", True)], "_pos").select(
             (F.col("_pos") + F.lit(start + 1)).alias("key_id"), "key"
         )
-        new_ids.write.mode("overwrite").parquet(f"{self.root}/dictionary/batch={batch}")
+        new_ids.write.parquet(f"{self.root}/dictionary/batch={batch}")
         batch_dictionary = self.dictionary().unionByName(
             self.spark.read.parquet(f"{self.root}/dictionary/batch={batch}")
         )
@@ -159,13 +159,12 @@ class IncrementalStore:
             encoded.select("ts_sec", "key_id", "line_id"),
             f"{self.root}/events/batch={batch}",
             rows_per_file,
-            "overwrite",
             day_folders=False,
         )
         if stop_before_commit:
             return self._batch_events(batch)
         files = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
-        files.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch}")
+        files.write.parquet(f"{self.root}/manifest/batch={batch}")
         self._commit(batch)
         return self._batch_events(batch)
 

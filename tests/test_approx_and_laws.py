@@ -221,6 +221,18 @@ def test_period_reports_agree(spark, tables):
     assert trailing[first_day]["distinct_keys_7d"] == by_day[min(by_day)]["distinct_keys"]
 
 
+@pytest.mark.parametrize("days", [1, 3, 7])
+def test_trailing_distinct_keys_match_brute_force(spark, days):
+    events = [(0, "a"), (0, "a"), (1, "b"), (3, "a"), (4, None), (9, "b"), (10, "b"), (20, "a")]
+    log = spark.createDataFrame([(day * 86_400 + 5, key) for day, key in events], "ts_sec long, key string")
+    want = []
+    for day in range(21):
+        inside = [key for d, key in events if day - days < d <= day]
+        want.append((day, len(set(inside)), len(inside)))
+    found = periods.distinct_keys_trailing(log, days).orderBy("day").select(F.unix_date("day"), f"distinct_keys_{days}d", f"hits_{days}d")
+    assert [tuple(r) for r in found.collect()] == want
+
+
 def test_forecast_beats_flat_baseline_on_held_out_day(spark):
     # Made-up traffic with a daily and weekly cycle and one burst day, 35 days long.
     rows, line = [], 0

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from logscope.functions.parsing import parse_prefix
 from logscope.functions.times import SECONDS_PER_DAY
 from logscope.operators.requests import request_bounds
-from logscope.operators.store import covering_days, read_store, store_popular
+from logscope.operators.store import covering_days, read_store, store_count, store_popular
 from logscope.plans import jobs
 from logscope.plans.load import IncrementalStore, load_log
 from logscope.sources.raw_log import read_log_files, valid_log
 from logscope.sources.tables import read_table
+from logscope.streaming.jobs import answer_requests, read_answers
+from logscope.streaming.sources import request_stream
 
 REQUEST = "request_id long, kind string, prefix string, size int"
 
@@ -79,6 +81,27 @@ def test_first_dictionary_counts_without_loaded_files(spark, tmp_path):
     assert {(r["line_id"], r["key_id"]) for r in store.load(lines).collect()} == {(0, 8), (1, 7)}
 
 
+def test_answers_over_incremental_loads_ignore_stopped_ones(spark, tmp_path):
+    store = IncrementalStore(spark, str(tmp_path))
+    lines = "line_id long, file_name string, line binary"
+    store.load(spark.createDataFrame([(0, "f", b"2015-01-01\ta"), (1, "f", b"2015-01-01\tb")], lines))
+    later = spark.createDataFrame([(2, "g", b"2015-01-02\tb"), (3, "g", b"2015-01-02\tc")], lines)
+    store.load(later, stop_before_commit=True)
+    assert store_count(store.events(), "2015").first()["count"] == 2
+    store.load(later)
+    assert store_count(store.events(), "2015").first()["count"] == 3
+    top = store_popular(store.events(), store.dictionary(), "2015", 2).collect()
+    assert [(r["key"], r["hits"]) for r in top] == [("b", 2), ("a", 1)]
+
+
+def test_streamed_requests_are_answered_from_the_store(spark, data_dir, store, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    read_table(spark, tables, "requests").coalesce(1).write.parquet(f"{tmp_path}/landing")
+    stream = request_stream(spark, f"{tmp_path}/landing")
+    answer_requests(stream, store, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark_rows(read_answers(spark, f"{tmp_path}/out")) == spark_rows(jobs.serve_requests(spark, tables))
+
+
 def test_far_years_are_real_dates(spark):
     lines = spark.createDataFrame([(0, "f", b"300000-02-29\ta"), (1, "f", b"5881580-01-01\tb")], "line_id long, file_name string, line binary")
     assert [r["ts_sec"] for r in valid_log(lines).collect()] == [parse_prefix("300000-02-29").lbound]
