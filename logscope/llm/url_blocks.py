@@ -44,26 +44,71 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def address_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Equivalent addresses, ``(source string, target string)``, of three kinds.
+def plain_address(url: Column) -> Column:
+    """The form that sites redirect other spellings to; null where the address has no host.
 
-    Canonical links and refresh redirects that a page's HTML declares, and the
-    redirects sites make as a rule: from http to https, from an address with a
-    fragment, tracking parameters, a trailing slash or a ``www.`` or ``m.`` host
-    to the plain one. A declared address without a host belongs to the page's own.
+    It has https, no ``www.`` or ``m.`` before the host, and no fragment,
+    tracking parameters or trailing slash.
     """
-    url, html = F.col(url_col), F.col(html_col)
-    tag = F.when(html.contains("canonical"), F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0))
-    canonical = F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.when(html.contains("refresh"), F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1))
-    site = F.regexp_extract(url, r"^[^:]*://[^/?#]*", 0)
-    whole = lambda x: F.when(x.startswith("/") & ~x.startswith("//"), F.concat(site, x)).when(x.contains("://"), x)
     host, path = host_and_path(url)
     query = F.regexp_replace(F.regexp_extract(url, r"\?([^#]*)", 1), r"(^|&)(utm_[^&=]*|ref)=[^&]*", "")
     query = F.regexp_replace(query, "^&", "")
-    plain = F.when(host != "", F.concat(F.lit("https://"), F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.)", ""), F.regexp_replace(path, "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
-    targets = F.array_compact(F.array(whole(canonical), whole(refresh), plain))
-    return pages.select(url.alias("source"), F.explode(targets).alias("target")).where("source <> target")
+    return F.when(host != "", F.concat(F.lit("https://"), F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.)", ""), F.regexp_replace(path, "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
+
+
+def _tag(html: Column, name: str, attribute: str = "", word: str = "") -> Column:
+    """The first tag ``name`` whose ``attribute`` begins with ``word``; letter case and the order of attributes do not matter."""
+    wanted = rf"""(?<![\w-]){attribute}\s*=\s*["']?\s*{word}\b[^>]*""" if attribute else ""
+    return F.regexp_extract(html, rf"(?is)<{name}\b[^>]*{wanted}>", 0)
+
+
+def _value(tag: Column, attribute: str) -> Column:
+    """The value of a tag's attribute without its quotes; empty where it is missing."""
+    value = F.regexp_extract(tag, rf"""(?is)(?<![\w-]){attribute}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    return F.trim(F.regexp_replace(F.regexp_replace(value, r"""^["']|["']$""", ""), "(?i)&amp;", "&"))
+
+
+def resolved(address: Column, base: Column) -> Column:
+    """A declared address as a whole one, read from the address ``base``; null where it is empty or names no place on the web."""
+    site = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*", 0)
+    page = F.regexp_extract(base, r"^[^?#]*", 0)
+    folder = F.when(page == site, F.concat(site, F.lit("/"))).otherwise(F.regexp_extract(page, r"(?s)^.*/", 0))
+    whole = (
+        F.when(address.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), address)
+        .when((address == "") | address.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+        .when(address.startswith("//"), F.concat(F.substring_index(site, "//", 1), address))
+        .when(address.startswith("/"), F.concat(site, address))
+        .when(address.startswith("?"), F.concat(page, address))
+        .when(address.startswith("#"), F.concat(F.substring_index(base, "#", 1), address))
+        .otherwise(F.concat(folder, address))
+    )
+    parts = r"(?s)^([^:/?#]+://[^/?#]*)([^?#]*)(.*)$"
+    steps = F.split(F.regexp_replace(F.regexp_extract(whole, parts, 2), r"(/\.\.?)$", "$1/"), "/")
+    walk = lambda path, step: F.when(step == "..", F.slice(path, F.lit(1), F.greatest(F.size(path) - 1, F.lit(1)))).when(step == ".", path).otherwise(F.concat(path, F.array(step)))
+    straight = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
+    return F.when(whole.contains("/."), F.concat(F.regexp_extract(whole, parts, 1), straight, F.regexp_extract(whole, parts, 3))).otherwise(whole)
+
+
+def address_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Equivalent addresses, ``(source string, target string)``, of three kinds.
+
+    Canonical links and refresh redirects that a page's HTML declares, and the
+    redirects sites make as a rule, from any spelling of an address to the plain
+    one. Those hold for declared addresses too, so that a page is met under
+    whatever spelling others name it by. Relative addresses are read from the
+    page's own, or from the base it declares.
+    """
+    html = F.col(html_col)
+    refresh = F.regexp_extract(_value(_tag(html, "meta", "http-equiv", "refresh"), "content"), r"""(?is)^[\d.\s]*[;,\s]\s*(?:url\s*=\s*)?["']?\s*([^"'\s]+)""", 1)
+    declared = F.array(_value(_tag(html, "link", "rel", "canonical"), "href"), refresh)
+    # generators keep the search of the HTML from being repeated for every use of what it found
+    found = pages.select(F.col(url_col).alias("source"), F.explode(F.array(F.struct(declared.alias("declared"), _value(_tag(html, "base"), "href").alias("base")))).alias("x"))
+    base = F.coalesce(resolved(F.col("x.base"), F.col("source")), F.col("source"))
+    named = found.select("source", base.alias("base"), F.explode(F.concat(F.array(F.lit(None).cast("string")), "x.declared")).alias("address"))
+    named = named.select("source", F.explode(F.array(F.when(F.col("address").isNull(), F.col("source")).otherwise(resolved(F.col("address"), F.col("base"))))).alias("address"))
+    link = lambda source, target: F.struct(source.alias("source"), target.alias("target"))
+    links = F.array(link(F.col("source"), F.col("address")), link(F.col("address"), plain_address(F.col("address"))))
+    return named.select(F.explode(links).alias("link")).select("link.source", "link.target").where("source <> target")
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]], default: str = "allow", id_col: str = "page_id", url_col: str = "url") -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urljoin
 
 import pytest
+from pyspark.sql import functions as F
 
-from logscope.llm.url_blocks import address_links, judge_pages
+from logscope.llm.url_blocks import address_links, judge_pages, resolved
 
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
@@ -59,6 +61,42 @@ def test_decisions_follow_links_and_allowing_wins(spark):
     ]
 
 
+def test_declared_addresses_in_any_spelling(spark):
+    blocked = [
+        '<META HTTP-EQUIV="Refresh" CONTENT="0; URL=https://b.net/es/HOST">',
+        '<LINK REL="CANONICAL" HREF="https://b.net/es/HOST">',
+        "<meta content='5;url=https://b.net/es/HOST' http-equiv=refresh>",
+        '<meta http-equiv="refresh" content="0; https://b.net/es/HOST">',
+        '<link rel="canonical" href="//b.net/es/HOST">',
+        '<link rel="canonical" href="../hub">',
+        '<base href="/"><link rel="canonical" href="hub">',
+        '<link rel="canonical" href="http://www.HOST/hub/?utm_source=x">',
+    ]
+    free = [
+        '<link rel="canonical" href="hub">',
+        "<meta http-equiv=refresh content=5 name=hub>",
+        '<link rel="stylesheet" href="/hub"><meta name="refresh" content="0; url=/hub">',
+    ]
+    rows = []
+    for i, html in enumerate(blocked + free):
+        host = f"a{i}.org"
+        rows.append((i, f"https://{host}/dir/page", html.replace("HOST", host)))
+        rows.append((-1, f"https://{host}/hub", f'<link rel="canonical" href="https://b.net/fr/{host}">'))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r.page_id: r.verdict for r in judge_pages(pages, address_links(pages), RULES).collect()}
+    assert out == {-1: "block"} | {i: "block" if i < len(blocked) else "allow" for i in range(len(blocked + free))}
+
+
+def test_relative_addresses_equal_the_standard_library(spark):
+    bases = ["https://a.org", "https://a.org/", "http://a.org/b/c/d?x=/y#z", "https://a.org/b/c/"]
+    ends = ["e", "./e", "../e", "../../../e/", "/e/../f", "//g.org/h", "?q=../r", "e/.", "..", "https://h.org/i", "e?x=a/../b"]
+    rows = spark.createDataFrame([(b, e) for b in bases for e in ends], "base string, address string")
+    for r in rows.withColumn("whole", resolved(F.col("address"), F.col("base"))).collect():
+        assert r.whole == urljoin(r.base, r.address), r
+    none = spark.createDataFrame([("https://a.org/", ""), ("https://a.org/", "mailto:x"), ("no scheme", "e"), (None, "e")], "base string, address string")
+    assert [r[0] for r in none.select(resolved(F.col("address"), F.col("base"))).collect()] == [None] * 4
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert judge_pages(pages, address_links(pages), RULES).count() == 0
