@@ -48,6 +48,21 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert near[0, 5] < 0.75 < near[6, 7] and near[8, 9] == near[10, 11] == 1 and near[0, 8] == 0
 
 
+def test_fingerprints_follow_order_in_short_texts(spark):
+    rows = []
+    for n in (20, 40, 80, 120):
+        for i in range(40):
+            words = [f"w{i}-{j}" for j in range(n)]
+            rows.append((n, " ".join(words), " ".join(words[n // 2 :] + words[: n // 2])))
+    both = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "n int, text string, swapped string"), "text", "a"), "swapped", "b")
+    near = {r.n: r.near for r in both.groupBy("n").agg(F.avg(likeness(F.col("a"), F.col("b"))).alias("near")).collect()}
+    for n, found in near.items():
+        # both least runs must be among the n - 4 shared of n + 4, and in the same half
+        shared = n - 4
+        expected = shared * (shared - 1) / ((n + 4) * (n + 3)) * (shared / 2 - 1) / (shared - 1)
+        assert abs(found - expected) < 0.04, (n, found, expected)
+
+
 def test_toxicity_learns_words(spark):
     # sentences with a made-up insult in half of them
     text = lambda i: " ".join(f"w{(i * 7 + j * j) % 97}" for j in range(40)) + (" you Zorgle! again" if i % 2 else " you all again")
