@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,19 @@ def test_toxicity_learns_words(spark):
     assert not any(r.toxic for r in toxicity.score_toxicity(docs, alone).collect())
 
 
+def test_toxicity_thresholds_follow_the_shares_of_the_labels(spark, monkeypatch):
+    # 100 toxic and 100 clean documents; a fifth of the clean ones scores 0.72
+    score = np.array([0.71] * 30 + [0.9] * 70 + [0.72] * 20 + [0.1] * 80)
+    toxic, lang = np.repeat([1, 0], 100), np.array(["en"] * 200, object)
+    cut = lambda s, clean: toxicity._thresholds(s, toxic, lang, 0.7, np.where(toxic == 1, 1.0, clean))["en"]
+    assert cut(score, 1.0) == 0.7 and cut(score, 50.0) == 0.75
+    assert 0.1 < cut(np.where(toxic == 1, 0.5, 0.1), 1.0) <= 0.5
+    monkeypatch.setattr(toxicity, "SAMPLE", 10)
+    labels = spark.range(100).selectExpr("id as doc_id", "int(id < 5) as toxic")
+    sample = toxicity.labelled_sample(labels.select("doc_id"), labels).groupBy("toxic").agg(F.sum("stands_for").alias("n"))
+    assert {r.toxic: r.n for r in sample.collect()} == {0: 95, 1: 5}
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     rows = spark.read.parquet(f"{tables}/documents.parquet").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
