@@ -64,9 +64,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training shard of each document, out of 128 equal ones."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id")
-    return sharding.place(docs, "doc_id", SHARDS)
+    """Every document, whole, with its training shard out of 128 equal ones."""
+    return sharding.place(read_table(spark, tables_dir, "documents"), "doc_id", SHARDS)
 
 
 def _fold(folds: int) -> Column:

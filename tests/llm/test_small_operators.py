@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.llm import quality, toxicity
+from logscope.llm import jobs, quality, toxicity
 from logscope.llm.order_minhash import likeness, with_fingerprint
 from logscope.llm.sharding import lookup_table, place
 
@@ -35,6 +35,14 @@ def test_places_every_row(spark):
     assert place(df.limit(0), "key", {"a": 1}).count() == 0
 
 
+def test_documents_are_placed_whole(spark, tmp_path):
+    docs = spark.range(600).selectExpr("if(id < 500, null, id) as doc_id", "concat('text ', id) as text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    out = jobs.shard_documents(spark, str(tmp_path)).collect()
+    assert {r.text for r in out} == {f"text {i}" for i in range(600)}
+    assert len({r.shard for r in out if r.doc_id is None}) > 100
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     words = [f"w{i}" for i in range(600)]
     swapped = words[300:] + words[:300]
