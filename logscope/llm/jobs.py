@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import bpe, near_duplicates, phrase_index, quality, sharding, substrings, toxicity, url_blocks
+from logscope.llm import bpe, collocations, near_duplicates, phrase_index, quality, sharding, substrings, toxicity, url_blocks
 from logscope.llm.scratch import Scratch
 from logscope.sources.tables import read_table
 
@@ -68,6 +68,11 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.place(read_table(spark, tables_dir, "documents"), "doc_id", SHARDS)
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), size=2000, least=10, share=50)
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
