@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from logscope.llm.scratch import Scratch
 
-SHARD_BYTES = 16 << 20  # text that one automaton is built from
+SHARD_BYTES = 8 << 20  # text that one automaton is built from
 FANOUT = 2048  # ranges that one automaton is cut into at once
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -223,7 +223,9 @@ def count_runs(texts: DataFrame, least: int, scratch: Scratch, range_bytes: int
             some = parts.withColumn("some", F.spark_partition_id() % times)
             parts = some.groupBy("lang", "range", "some").applyInArrow(_finer(times, width), f"lang string, range int, {STORED}")
             width *= times
-        runs = scratch.save("runs", parts.groupBy("lang", "range").applyInArrow(_frequent(least), RUNS))
+        # a task takes about one range, however large the corpus is
+        dealt = parts.repartition(max(ranges, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "lang", "range")
+        runs = scratch.save("runs", dealt.groupBy("lang", "range").applyInArrow(_frequent(least), RUNS))
         if runs.where("size < 0").isEmpty():
             return runs
         scratch.drop("runs")
