@@ -22,12 +22,13 @@ LATE_AFTER_SECONDS = 600
 def earliest_delivery(*columns: str) -> F.Column:
     """Aggregate picking the delivery with the smallest ``arrived_at``.
 
-    Among deliveries landing at the same instant the most complete one wins
-    (non-null values first), then the smallest values, so the choice is
+    Among deliveries landing at the same instant the one with the fewest nulls
+    wins, then the smallest values column by column (nulls last), so the choice is
     deterministic.
     """
-    completeness = [F.col(c).isNull().alias(f"_{c}_missing") for c in columns]
-    return F.min(F.struct(F.col("arrived_at"), *completeness, *[F.col(c) for c in columns]))
+    missing = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0)).alias("_missing")
+    values = [v for c in columns for v in (F.col(c).isNull().alias(f"_{c}_missing"), F.col(c))]
+    return F.min(F.struct(F.col("arrived_at"), missing, *values))
 
 
 def dedup_events(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logscope.functions.times import period_start, utc_date
 from logscope.operators.dictionary import missing_keys
 
 # Lines per block when computing a running maximum inside a file; bounds the
@@ -50,6 +51,62 @@ def late_lines(log: DataFrame, ts: str = "ts_sec", seq: str = "line_id", file: s
     return late.select("line_id", "file_name", "ts_sec", (prior - F.col("ts_sec")).alias("lateness"))
 
 
+def collector_health(parsed: DataFrame) -> DataFrame:
+    """Rejected, late and repeated lines per collector and hour, as counts and as shares of its lines.
+
+    ``parsed`` has ``line_id, file_name, line, ts_sec`` and ``reason``, as
+    :func:`logscope.sources.raw_log.parse_log` gives them. A rejected line has no
+    time, so each line counts in the hour of its file's clock: the latest valid
+    time up to that line, or the first valid one for lines before it. Files without
+    valid lines have no hour. The collector is the file's base name up to its last
+    hyphen. A line is late if the clock is ahead of it, and a duplicate if the same
+    bytes stand earlier in the file. The clock is kept in blocks of lines, as in
+    :func:`late_lines`, so no task orders a whole file.
+    """
+    valid_time = F.when(F.col("reason").isNull(), F.col("ts_sec"))
+    staged = parsed.select("line_id", "file_name", "line", "reason", valid_time.alias("ts_sec"), F.floor(F.col("line_id") / LINES_PER_BLOCK).alias("_block"))
+    first = F.min(F.when(F.col("ts_sec").isNotNull(), F.struct("line_id", "ts_sec")))
+    blocks = staged.groupBy("file_name", "_block").agg(F.max("ts_sec").alias("_block_max"), first.alias("_first"))
+    whole_file = Window.partitionBy("file_name")
+    before = whole_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("file_name", "_block", F.max("_block_max").over(before).alias("_carry"), F.min("_first").over(whole_file)["ts_sec"].alias("_start"))
+    so_far = Window.partitionBy("file_name", "_block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    timed = staged.withColumn("_latest", F.max("ts_sec").over(so_far)).join(carried, ["file_name", "_block"])
+    clock = F.coalesce(F.greatest("_latest", "_carry"), F.col("_start"))
+    copies = Window.partitionBy("file_name", "line")
+    base = F.substring_index("file_name", "/", -1)
+    judged = timed.select(
+        F.when(base.contains("-"), F.regexp_replace(base, r"(?s)-[^-]*\z", "")).otherwise(base).alias("collector"),
+        period_start(clock, "hour").alias("hour_start"),
+        F.col("reason").isNotNull().alias("rejected"),
+        F.coalesce(clock > F.col("ts_sec"), F.lit(False)).alias("late"),
+        (F.min("line_id").over(copies) < F.col("line_id")).alias("duplicates"),
+    )
+    counts = judged.groupBy("collector", "hour_start").agg(F.count(F.lit(1)).alias("lines"), *[F.count_if(c).alias(c) for c in ("rejected", "late", "duplicates")])
+    rates = {"reject_rate": "rejected", "late_rate": "late", "duplicate_rate": "duplicates"}
+    return counts.select("*", *[(F.col(c) / F.col("lines")).alias(name) for name, c in rates.items()])
+
+
+def reconcile_days(log: DataFrame, events: DataFrame) -> DataFrame:
+    """Hits and keys of two collections of the same searches, compared day by day.
+
+    Both have ``ts_sec`` and ``key``, a row for each hit. Returns ``day, log_hits,
+    event_hits, log_only_keys, event_only_keys, equal_keys`` (same hits on both
+    sides) and ``differing_keys``. Both sides are counted by day and key in one
+    aggregation, so they are never joined.
+    """
+    sides = log.select("ts_sec", "key", F.lit(1).alias("l"), F.lit(0).alias("e")).unionByName(events.select("ts_sec", "key", F.lit(0).alias("l"), F.lit(1).alias("e")))
+    keys = sides.groupBy(utc_date(F.col("ts_sec")).alias("day"), "key").agg(F.sum("l").alias("l"), F.sum("e").alias("e"))
+    return keys.groupBy("day").agg(
+        F.sum("l").alias("log_hits"),
+        F.sum("e").alias("event_hits"),
+        F.count_if(F.col("e") == 0).alias("log_only_keys"),
+        F.count_if(F.col("l") == 0).alias("event_only_keys"),
+        F.count_if(F.col("l") == F.col("e")).alias("equal_keys"),
+        F.count_if((F.col("l") != F.col("e")) & (F.col("l") > 0) & (F.col("e") > 0)).alias("differing_keys"),
+    )
+
+
 def fold_key(key: F.Column) -> F.Column:
     """Key with outer spaces removed and lower-cased by Unicode rules (accents kept as they are)."""
     return F.lower(F.trim(key))

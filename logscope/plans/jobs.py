@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import approx, dictionary, events, layout, periods, quality, ranges, requests
+from logscope.operators import approx, dictionary, events, layout, periods, quality, ranges, requests, sessions, sites, suggestions
 from logscope.operators.bursts import key_bursts
 from logscope.operators.forecast import hourly_volume_forecast as forecast_hourly_volume
 from logscope.operators.store import read_store, store_count, store_popular, store_requests
 from logscope.operators.validate import validate_log as split_valid
 from logscope.operators.validate import write_quarantine
 from logscope.sources.events import shared_events_log
+from logscope.sources.raw_log import parse_log, valid_log
 from logscope.sources.raw_log import parse_times as add_times
 from logscope.sources.raw_log import read_log as split_lines
-from logscope.sources.raw_log import valid_log
 from logscope.sources.tables import read_table
 from logscope.workspace import new_run_dir
 
@@ -76,6 +76,34 @@ def time_spans(spark: SparkSession, tables: str) -> DataFrame:
     return layout.time_spans(_valid(spark, tables), by=F.col("file_name"))
 
 
+def collector_health(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.collector_health(parse_log(_lines(spark, tables)))
+
+
+def reconcile_log_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw log against the landed event stream, day by day; repeated deliveries of an event count once."""
+    return quality.reconcile_days(_valid(spark, tables), events.event_log(_events(spark, tables)))
+
+
+# ------------------------------------------------------------------ keys
+
+
+def key_sessions(spark: SparkSession, tables: str, gap: int = 1_800) -> DataFrame:
+    return sessions.key_sessions(_valid(spark, tables), gap)
+
+
+def spelling_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    return suggestions.spelling_suggestions(_valid(spark, tables))
+
+
+def key_refinements(spark: SparkSession, tables: str, size: int = 5) -> DataFrame:
+    return suggestions.key_refinements(_valid(spark, tables), size)
+
+
+def site_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    return sites.site_traffic(_valid(spark, tables))
+
+
 # ------------------------------------------------------------------ dictionary
 
 

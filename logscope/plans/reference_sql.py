@@ -218,8 +218,8 @@ FROM l FULL OUTER JOIN m ON l.file_name = m.file_name"""
 
 _DEDUP = """dedup AS (
   SELECT event_id, event_time, key, collector, arrived_at, deliveries FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, event_time IS NULL, key IS NULL,
-                                          collector IS NULL, event_time, key, collector) AS rn,
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at,
+               CAST(event_time IS NULL AS INT) + CAST(key IS NULL AS INT) + CAST(collector IS NULL AS INT), event_time, key, collector) AS rn,
            count(*) OVER (PARTITION BY event_id) AS deliveries
     FROM query_events
   ) WHERE rn = 1
@@ -337,6 +337,81 @@ INCREMENTAL_LOAD_SQL = f"""WITH {_JUDGED_LINES}, pending AS (
 )
 SELECT line_id, ts_sec, CAST(key_id AS BIGINT) AS key_id FROM pending JOIN dict USING (key)"""
 
+KEY_SESSIONS_SQL = f"""WITH {_JUDGED_LINES}, opened AS (
+  SELECT key, ts_sec, CASE WHEN ts_sec - lag(ts_sec) OVER w <= 1800 THEN 0 ELSE 1 END AS opens FROM valid
+  WINDOW w AS (PARTITION BY key ORDER BY ts_sec)
+), numbered AS (
+  SELECT key, ts_sec, sum(opens) OVER (PARTITION BY key ORDER BY ts_sec ROWS UNBOUNDED PRECEDING) AS session FROM opened
+)
+SELECT key, min(ts_sec) AS session_start, max(ts_sec) AS session_end, max(ts_sec) - min(ts_sec) AS length_sec, count(*) AS hits
+FROM numbered GROUP BY key, session"""
+
+KEY_REFINEMENTS_SQL = f"""WITH {_JUDGED_LINES}, hits AS (
+  SELECT key, count(*) AS hits FROM valid GROUP BY key
+), longer AS (
+  SELECT key, hits, unnest(range(2, length(key))) AS i FROM hits
+), refined AS (
+  SELECT left(l.key, l.i - 1) AS begin, l.key, l.hits FROM longer l WHERE l.key[l.i] = ' ' AND l.key[l.i + 1] <> ' '
+)
+SELECT h.key, CAST(row_number() OVER (PARTITION BY h.key ORDER BY r.hits DESC, r.key) AS INT) AS rank, r.key AS refinement, r.hits
+FROM refined r JOIN hits h ON h.key = r.begin QUALIFY rank <= 5"""
+
+# Escapes of ASCII characters are decoded one by one; a mark keeps any other escape from turning into part of a host.
+SITE_TRAFFIC_SQL = f"""WITH {_JUDGED_LINES}, hits AS (
+  SELECT key, count(*) AS hits FROM valid GROUP BY key
+), decoded AS (
+  SELECT key, hits, array_to_string(list_transform(regexp_extract_all(key, '(?s)%[0-9a-fA-F]{{2}}|.'), lambda c:
+    CASE WHEN length(c) < 3 THEN c WHEN lower(c) < '%80' THEN chr(CAST('0x' || c[2:3] AS INT)) ELSE '|' END), '') AS address FROM hits
+), sites AS (
+  SELECT key, hits, nullif(lower(regexp_extract(address, '(?i)^https?://([a-z0-9.-]+)', 1)), '') AS site FROM decoded
+)
+SELECT site, CAST(sum(hits) AS BIGINT) AS hits, count(*) AS distinct_keys, first(key ORDER BY hits DESC, key) AS top_key, max(hits) AS top_hits
+FROM sites GROUP BY site"""
+
+RECONCILE_LOG_EVENTS_SQL = f"""WITH {_JUDGED_LINES}, deduped AS ({DEDUP_EVENTS_SQL}), l AS (
+  SELECT CAST(to_timestamp(ts_sec) AT TIME ZONE 'UTC' AS DATE) AS day, key, count(*) AS hits FROM valid GROUP BY ALL
+), e AS (
+  SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, key, count(*) AS hits FROM deduped
+  WHERE event_time IS NOT NULL AND key IS NOT NULL GROUP BY ALL
+)
+SELECT day, CAST(coalesce(sum(l.hits), 0) AS BIGINT) AS log_hits, CAST(coalesce(sum(e.hits), 0) AS BIGINT) AS event_hits,
+       count(*) FILTER (e.hits IS NULL) AS log_only_keys, count(*) FILTER (l.hits IS NULL) AS event_only_keys,
+       count(*) FILTER (l.hits = e.hits) AS equal_keys, count(*) FILTER (l.hits <> e.hits) AS differing_keys
+FROM l FULL JOIN e USING (day, key) GROUP BY day"""
+
+COLLECTOR_HEALTH_SQL = f"""WITH {_JUDGED_LINES}, clocks AS (
+  SELECT *, max(CASE WHEN reason IS NULL THEN ts_sec END) OVER (PARTITION BY file_name ORDER BY line_id) AS running,
+         row_number() OVER (PARTITION BY file_name, line ORDER BY line_id) > 1 AS duplicate
+  FROM judged
+), firsts AS (
+  SELECT file_name, first(ts_sec ORDER BY line_id) AS first_time FROM valid GROUP BY file_name
+), hourly AS (
+  SELECT regexp_replace(string_split(file_name, '/')[-1], '-[^-]*$', '') AS collector, coalesce(running, first_time) AS clock, reason, ts_sec, duplicate
+  FROM clocks LEFT JOIN firsts USING (file_name)
+)
+SELECT collector, clock - clock % 3600 AS hour_start, count(*) AS lines, count(*) FILTER (reason IS NOT NULL) AS rejected,
+       count(*) FILTER (reason IS NULL AND clock > ts_sec) AS late, count(*) FILTER (duplicate) AS duplicates,
+       count(*) FILTER (reason IS NOT NULL) / count(*) AS reject_rate, count(*) FILTER (reason IS NULL AND clock > ts_sec) / count(*) AS late_rate,
+       count(*) FILTER (duplicate) / count(*) AS duplicate_rate
+FROM hourly GROUP BY ALL"""
+
+_PERIOD_STARTS = "unnest(['year', 'month', 'day', 'hour', 'minute', 'second']) AS grain"
+
+_ALL_ANSWERS = f"""hits AS (
+  SELECT grain, CAST(epoch(date_trunc(grain, to_timestamp(ts_sec) AT TIME ZONE 'UTC')) AS BIGINT) AS lbound, key, count(*) AS hits
+  FROM (SELECT ts_sec, key, {_PERIOD_STARTS} FROM valid) GROUP BY ALL
+), answers AS (
+  SELECT grain, lbound, key, hits, row_number() OVER (PARTITION BY grain, lbound ORDER BY hits DESC, key) AS rank FROM hits
+)"""
+
+PRECOMPUTE_ANSWERS_SQL = f"WITH {_JUDGED_LINES}, {_ALL_ANSWERS} SELECT * FROM answers"
+
+REFRESH_ANSWERS_SQL = f"""WITH {_JUDGED_LINES}, {_ALL_ANSWERS}, arrived AS (
+  SELECT DISTINCT grain, CAST(epoch(date_trunc(grain, to_timestamp(ts_sec) AT TIME ZONE 'UTC')) AS BIGINT) AS lbound
+  FROM (SELECT ts_sec, {_PERIOD_STARTS} FROM valid WHERE file_name NOT IN (SELECT file_name FROM loaded_files))
+)
+SELECT answers.*, arrived.grain IS NOT NULL AS refreshed FROM answers LEFT JOIN arrived USING (grain, lbound)"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for every job whose answer SQL states exactly."""
@@ -388,4 +463,11 @@ def reference_sql() -> dict[str, str]:
         "load_log": LOAD_LOG_SQL,
         "merge_stores": MERGE_STORES_SQL,
         "incremental_load": INCREMENTAL_LOAD_SQL,
+        "key_sessions": KEY_SESSIONS_SQL,
+        "key_refinements": KEY_REFINEMENTS_SQL,
+        "site_traffic": SITE_TRAFFIC_SQL,
+        "reconcile_log_events": RECONCILE_LOG_EVENTS_SQL,
+        "collector_health": COLLECTOR_HEALTH_SQL,
+        "precompute_answers": PRECOMPUTE_ANSWERS_SQL,
+        "refresh_answers": REFRESH_ANSWERS_SQL,
     }

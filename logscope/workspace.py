@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of ``job`` alone; Spark creates it with the first table written there."""
     root = checkpoint_root(spark)
     return f"{root}/logscope-runs/{job}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Intermediate tables of one run, each in its own folder, dropped as soon as nothing reads them any more.
+
+    Writing a step and reading it back cuts the lineage: an executor lost later
+    never forces earlier steps to run again.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = new_run_dir(spark, job)
+        self._made: dict[str, str] = {}
+        self._saved = 0
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new table and return it as read from there."""
+        path = f"{self._root}/{name}-{self._saved}"
+        self._saved += 1
+        df.write.option("compression", "zstd").parquet(path)
+        self._made[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete the named tables of this run, or all; plans that read them must have run."""
+        jvm = self._spark.sparkContext._jvm
+        for name in names or list(self._made):
+            path = jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
