@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import bpe, collocations, near_duplicates, phrase_index, quality, sharding, substrings, toxicity, url_blocks
+from logscope.llm import bpe, collocations, licenses, near_duplicates, phrase_index, quality, sharding, substrings, toxicity, url_blocks
 from logscope.llm.scratch import Scratch
 from logscope.sources.tables import read_table
 
 PAGE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
 SHARDS = {f"shard-{i:03d}": 1 for i in range(128)}
 
 
@@ -73,6 +75,19 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collocations.collocations(read_table(spark, tables_dir, "documents"), size=2000, least=10, share=50)
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document; ``score`` is the worth of the surest one."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = licenses.scan_licenses(docs, LICENSE_PHRASES)
+    places, sure = F.col("stated.at"), F.when(F.size("stated") > 0, 1.0).otherwise(0.0)
+    return found.select(
+        "doc_id", "n_words", F.size("stated").cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("stated.label")), ",").alias("base_labels"), F.array_join(licenses.labels_of(), ",").alias("labels"),
+        F.greatest(sure, F.array_max("notices.worth")).alias("score"),
+    )
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
