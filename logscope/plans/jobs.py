@@ -23,7 +23,7 @@ from logscope.sources.raw_log import parse_log, valid_log
 from logscope.sources.raw_log import parse_times as add_times
 from logscope.sources.raw_log import read_log as split_lines
 from logscope.sources.tables import read_table
-from logscope.workspace import new_run_dir
+from logscope.workspace import Scratch, new_run_dir
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,6 +35,11 @@ def _valid(spark: SparkSession, tables: str) -> DataFrame:
     return valid_log(_lines(spark, tables))
 
 
+def _parsed_once(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Accepted log lines as a written table, for jobs that read them several times."""
+    return Scratch(spark, "parsed").save("log", _valid(spark, tables).select(*columns))
+
+
 # ------------------------------------------------------------------ raw lines
 
 
@@ -112,8 +117,8 @@ def build_dictionary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def encode_keys(spark: SparkSession, tables: str) -> DataFrame:
-    log = _valid(spark, tables)
-    encoded = dictionary.encode_keys(log.select("line_id", "ts_sec", "key"), dictionary.build_dictionary(log))
+    log = _parsed_once(spark, tables, "line_id", "ts_sec", "key")
+    encoded = dictionary.encode_keys(log, dictionary.build_dictionary(log))
     return encoded.select("line_id", "ts_sec", "key_id")
 
 
@@ -187,7 +192,7 @@ def sort_by_time(spark: SparkSession, tables: str) -> DataFrame:
 def write_log(spark: SparkSession, tables: str, rows_per_file: int = layout.ROWS_PER_FILE) -> DataFrame:
     """Write the valid log time-sorted to a fresh store folder and report each file."""
     path = f"{new_run_dir(spark, 'store')}/log"
-    log = _valid(spark, tables).select("ts_sec", "key", "line_id")
+    log = _parsed_once(spark, tables, "ts_sec", "key", "line_id")
     return layout.write_log(log, path, rows_per_file)
 
 

@@ -9,15 +9,17 @@ A store folder holds three Parquet tables:
 * ``manifest`` - ``(file_name, loaded_at, batch)``, one row per loaded file
   (incremental stores only).
 
-Incremental loads write every batch under its own ``batch=`` folder and, last
-of all, one row for it in ``commits``. A batch without that row was stopped
-part-way; readers ignore it and the next run loads its files again, so no file
-is ever counted twice. Loads never replace tables that are already there.
+Incremental loads write every batch under its own ``batch=`` folder, then a row
+for it in ``written`` and, last of all, one in ``commits``. A batch without the
+last row was stopped part-way and readers ignore it. If it was written whole, it
+can still be committed; otherwise the next run loads its files again. Either way
+no file is ever counted twice. Loads never replace tables that are already there.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +30,16 @@ from logscope.operators import dictionary as dictionaries
 from logscope.operators.joins import broadcast_if_small
 from logscope.operators.layout import ROWS_PER_FILE, time_spans, write_store_events
 from logscope.operators.ranking import positions, range_partitions
-from logscope.sources.raw_log import parse_log
+from logscope.operators.store import read_store, store_requests
+from logscope.sources.raw_log import parse_log, read_log_folder
 from logscope.sources.tables import read_table
-from logscope.workspace import new_run_dir
+from logscope.workspace import Scratch, new_run_dir
 
 
-def stage_parsed(lines: DataFrame, path: str) -> DataFrame:
+def _stage_parsed(scratch: Scratch, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse and judge every line once and write the result; later steps read the written table."""
-    parsed = parse_log(lines).select(
-        "line_id",
-        "file_name",
-        "ts_sec",
-        "key",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-    )
-    parsed.write.parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return scratch.save("parsed", parse_log(lines).select("line_id", "file_name", "ts_sec", "key", "reason", bad_line, *keep))
 
 
 def _check_rejects(staged: DataFrame, on_error: str) -> None:
@@ -56,36 +51,55 @@ def _check_rejects(staged: DataFrame, on_error: str) -> None:
             raise RuntimeError(f"rejected log line {bad['line_id']}: {bad['reason']}")
 
 
+def _write_encoded(scratch: Scratch, valid: DataFrame, dictionary: DataFrame, path: str, rows_per_file: int) -> None:
+    """Replace keys by ids once, then lay the rows out in time order."""
+    encoded = dictionaries.encode_keys(valid.drop("file_name"), dictionary)
+    ordered = encoded.select("ts_sec", "key_id", "line_id", *[c for c in encoded.columns if c not in ("ts_sec", "key_id", "line_id")])
+    write_store_events(scratch.save("encoded", ordered), path, rows_per_file)
+
+
 def load_log(
-    lines: DataFrame, store: str, on_error: str = "reject", rows_per_file: int = ROWS_PER_FILE
+    lines: DataFrame, store: str, on_error: str = "reject", rows_per_file: int = ROWS_PER_FILE, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Validate, dictionary-encode and time-sort raw lines into a new store at ``store``.
 
     Writes ``quarantine`` (rejects), ``dictionary``, ``events`` (at most
     ``rows_per_file`` rows a file, ordered by time then line) and ``spans``
     (first time, last time and rows of each stored file). Returns the stored
-    ``(line_id, ts_sec, key_id)`` rows.
+    ``(line_id, ts_sec, key_id)`` rows. ``keep`` names further columns of ``lines``
+    that events and quarantine hold as well.
     """
     spark = lines.sparkSession
-    staged = stage_parsed(lines, f"{store}/_parsed")
+    scratch = Scratch(spark, "load")
+    staged = _stage_parsed(scratch, lines, keep)
     _check_rejects(staged, on_error)
-    staged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.parquet(
+    staged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason", *keep).write.parquet(
         f"{store}/quarantine"
     )
-    valid = staged.where(F.col("reason").isNull()).select("line_id", "ts_sec", "key")
+    valid = staged.where(F.col("reason").isNull()).select("line_id", "ts_sec", "key", *keep)
     dictionaries.build_dictionary(valid).write.parquet(f"{store}/dictionary")
-    dictionary = spark.read.parquet(f"{store}/dictionary")
-    encoded = dictionaries.encode_keys(valid, dictionary).select("ts_sec", "key_id", "line_id")
-    write_store_events(encoded, f"{store}/events", rows_per_file)
+    _write_encoded(scratch, valid, spark.read.parquet(f"{store}/dictionary"), f"{store}/events", rows_per_file)
+    scratch.drop()
     stored = spark.read.parquet(f"{store}/events")
     time_spans(stored).write.parquet(f"{store}/spans")
-    return stored.select("line_id", "ts_sec", "key_id")
+    return stored.select("line_id", "ts_sec", "key_id", *keep)
 
 
 def load_log_job(spark: SparkSession, tables: str) -> DataFrame:
     return load_log(read_table(spark, tables, "log_lines"), new_run_dir(spark, "load"))
 
 
+def load_log_folder(spark: SparkSession, folder: str, store: str, on_error: str = "reject", rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Load all raw log files below ``folder`` into a new store at ``store``.
+
+    Files are taken in the order of their paths. Events and quarantined lines keep
+    ``path`` (below the folder) and ``line_no`` (position in the file, from 1).
+    Returns ``(path, line_no, ts_sec, key_id)``.
+    """
+    lines = read_log_folder(spark, folder).withColumn("path", F.col("file_name"))
+    return load_log(lines, store, on_error, rows_per_file, keep=["path", "line_no"]).select("path", "line_no", "ts_sec", "key_id")
+
+
 # ------------------------------------------------------------------ incremental
 
 
@@ -106,12 +120,12 @@ class IncrementalStore:
         return self._committed("manifest", "file_name string, loaded_at timestamp")
 
     def committed_batches(self) -> DataFrame:
-        return self._read("commits", "committed_at timestamp, batch long").select("batch").distinct()
+        return self._read("commits", "noted_at timestamp, batch long").select("batch").distinct()
 
-    def _commit(self, batch: int) -> None:
-        """Make a batch count, even one without files."""
-        row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        row.write.parquet(f"{self.root}/commits/batch={batch}")
+    def _note(self, name: str, batch: int) -> None:
+        """Record that a batch is ``written``, or that it counts from now on (``commits``)."""
+        row = self.spark.range(1).select(F.current_timestamp().alias("noted_at"))
+        row.write.parquet(f"{self.root}/{name}/batch={batch}")
 
     def _committed(self, name: str, schema: str) -> DataFrame:
         rows = self._read(name, schema + ", batch long")
@@ -129,16 +143,16 @@ class IncrementalStore:
         dictionary.select("key_id", "key").write.parquet(f"{self.root}/dictionary/batch=0")
         first = manifest.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
         first.write.parquet(f"{self.root}/manifest/batch=0")
-        self._commit(0)
+        self._note("commits", 0)
 
     def load(self, lines: DataFrame, rows_per_file: int = ROWS_PER_FILE, stop_before_commit: bool = False) -> DataFrame:
         """Load every file of ``lines`` not yet committed; return this batch's ``(line_id, ts_sec, key_id)``."""
-        batch = time.time_ns()
+        batch, scratch = time.time_ns(), Scratch(self.spark, "load")
         loaded = self.manifest().select("file_name").distinct()
         pending_files = lines.select("file_name").distinct().join(loaded, "file_name", "left_anti")
         files, _ = broadcast_if_small(pending_files)
         pending = lines.join(files, "file_name", "left_semi")
-        staged = stage_parsed(pending, f"{self.root}/_staging/batch={batch}")
+        staged = _stage_parsed(scratch, pending)
         staged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.parquet(
             f"{self.root}/quarantine/batch={batch}"
         )
@@ -154,20 +168,33 @@ class IncrementalStore:
         batch_dictionary = self.dictionary().unionByName(
             self.spark.read.parquet(f"{self.root}/dictionary/batch={batch}")
         )
-        encoded = dictionaries.encode_keys(valid.select("line_id", "ts_sec", "key"), batch_dictionary)
-        write_store_events(
-            encoded.select("ts_sec", "key_id", "line_id"),
-            f"{self.root}/events/batch={batch}",
-            rows_per_file,
-            day_folders=False,
-        )
-        if stop_before_commit:
-            return self._batch_events(batch)
+        _write_encoded(scratch, valid, batch_dictionary, f"{self.root}/events/batch={batch}", rows_per_file)
         files = staged.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
         files.write.parquet(f"{self.root}/manifest/batch={batch}")
-        self._commit(batch)
+        scratch.drop()
+        self._note("written", batch)
+        if not stop_before_commit:
+            self._note("commits", batch)
         return self._batch_events(batch)
 
+    def resume(self) -> int | None:
+        """Commit the batch that a stopped load had written whole; returns its number, or None without such a batch.
+
+        Its rows are not read again. A batch that is older than a committed one is
+        left alone, because the files may have been loaded since; so is one that
+        was stopped while it was written. The next :meth:`load` takes their files.
+        """
+        written = self._read("written", "noted_at timestamp, batch long").agg(F.max("batch")).first()[0]
+        last = self.committed_batches().agg(F.max("batch")).first()[0]
+        if written is None or (last is not None and last >= written):
+            return None
+        self._note("commits", written)
+        return written
+
+    def snapshot(self) -> tuple[DataFrame, DataFrame]:
+        """``(events, dictionary)`` as committed now; batches committed later do not appear in them."""
+        return read_store(self.spark, self.root)
+
     def _batch_events(self, batch: int) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.root}/events/batch={batch}")
         return rows.select("line_id", "ts_sec", "key_id")
@@ -180,6 +207,24 @@ def incremental_load_job(spark: SparkSession, tables: str) -> DataFrame:
     return store.load(read_table(spark, tables, "log_lines"))
 
 
+def serve_between_loads_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The request table answered while a load stands half finished, and again once it was resumed.
+
+    The files that ``loaded_files`` names are committed. All others are written by a
+    load that stops before its commit, so the first answers do not hold them.
+    """
+    lines, requests = read_table(spark, tables, "log_lines"), read_table(spark, tables, "requests")
+    loaded = read_table(spark, tables, "loaded_files").select("file_name").distinct()
+    store = IncrementalStore(spark, new_run_dir(spark, "served"))
+    store.load(lines.join(loaded, "file_name", "left_semi"))
+    store.load(lines, stop_before_commit=True)
+    before = store_requests(*store.snapshot(), requests)
+    store.resume()
+    after = store_requests(*store.snapshot(), requests)
+    both = after.withColumnRenamed("body", "body_after").join(before.select("request_id", F.col("body").alias("body_before")), "request_id")
+    return both.select("request_id", "error", "body_before", "body_after")
+
+
 # ------------------------------------------------------------------ dictionary upsert
 
 

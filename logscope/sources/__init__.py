@@ -7,6 +7,7 @@ from logscope.sources.raw_log import (
     parse_times,
     read_log,
     read_log_files,
+    read_log_folder,
     valid_log,
 )
 from logscope.sources.tables import read_table
@@ -19,6 +20,7 @@ __all__ = [
     "parse_times",
     "read_log",
     "read_log_files",
+    "read_log_folder",
     "read_table",
     "shared_events_log",
     "valid_log",

@@ -7,7 +7,7 @@ rather than silently replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.parsing import (
@@ -21,6 +21,24 @@ from logscope.functions.parsing import (
 REJECT_REASONS = ("bad_utf8", "missing_key", "bad_time")
 
 
+def _numbered_lines(files: DataFrame, file_name: Column) -> DataFrame:
+    """``(line_id, file_name, line_no, line)`` of text files read as they lie on disk.
+
+    ``line_id`` numbers all lines from 0 by ``file_name`` and place, ``line_no`` those
+    of a file from 1, however the files are split for reading.
+    """
+    split = [file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("_start")]
+    lines = files.select(F.monotonically_increasing_id().alias("_row"), *split, F.col("value").cast("binary").alias("line"))
+    # Spark reads large splits first, so each split's lines are moved to the split's place in input order.
+    # One row per split of the input: small enough to number in one task and to broadcast.
+    splits = lines.groupBy("file_name", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("file_name", "_start")) - F.col("_size")
+    in_file = F.sum("_size").over(Window.partitionBy("file_name").orderBy("_start")) - F.col("_size")
+    moves = [(before - F.col("_first")).alias("_move"), (in_file - F.col("_first") + 1).alias("_move_in_file")]
+    placed = lines.join(F.broadcast(splits.select("file_name", "_start", *moves)), ["file_name", "_start"])
+    return placed.select((F.col("_row") + F.col("_move")).alias("line_id"), "file_name", (F.col("_row") + F.col("_move_in_file")).alias("line_no"), "line")
+
+
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw TSV log files into ``(line_id, file_name, line)`` rows.
 
@@ -30,15 +48,19 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     read directly.
     """
     raw = spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
-    split = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start")]
-    lines = raw.select(F.monotonically_increasing_id().alias("_row"), *split, F.col("value").cast("binary").alias("line"))
-    # Spark reads large splits first, so each split's lines are moved to the split's place in input order.
-    # One row per split of the input: small enough to number in one task and to broadcast.
-    splits = lines.groupBy("file_name", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("file_name", "_start")) - F.col("_size")
-    places = F.broadcast(splits.select("file_name", "_start", (before - F.col("_first")).alias("_move")))
-    placed = lines.join(places, ["file_name", "_start"])
-    return placed.select((F.col("_row") + F.col("_move")).alias("line_id"), "file_name", "line")
+    return _numbered_lines(raw, F.col("_metadata.file_path")).drop("line_no")
+
+
+def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all raw log files below a folder into ``(line_id, file_name, line_no, line)`` rows.
+
+    ``file_name`` is the path below the folder, and files are ordered by it;
+    ``line_no`` is a line's position in its file, from 1. Otherwise as :func:`read_log_files`.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself in paths
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    return _numbered_lines(raw, F.substr(path, F.instr(path, F.lit(root)) + len(root)))
 
 
 def spread_input(lines: DataFrame) -> DataFrame:

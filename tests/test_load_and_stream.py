@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from logscope.operators import dictionary, events, periods
-from logscope.plans.load import IncrementalStore, create_day_store, load_log, merge_into_store
+from logscope.operators.requests import serve_requests
+from logscope.plans.load import IncrementalStore, create_day_store, load_log, merge_into_store, serve_between_loads_job
 from logscope.sources.raw_log import valid_log
 from logscope.sources.tables import read_table
 from logscope.streaming import jobs as streams
 from logscope.streaming import sources
 
+from helpers import spark_rows
+
 
 @pytest.fixture(scope="module")
 def tables(data_dir):
@@ -51,6 +54,45 @@ def test_incremental_load_resumes_without_loading_twice(spark, tables, tmp_path)
     assert ids.count() == ids.select("key").distinct().count() == ids.select("key_id").distinct().count()
 
 
+def test_stopped_load_is_committed_without_reading_again(spark, tables, tmp_path):
+    lines = read_table(spark, f"{tables}/../sf0.001", "log_lines")
+    valid = valid_log(lines)
+    store = IncrementalStore(spark, str(tmp_path / "inc"))
+    assert store.resume() is None
+    store.load(lines.where("file_name < 'raw/2015-12'"))
+    early, early_keys = store.snapshot()
+    first = early.count()
+    store.load(lines, stop_before_commit=True)
+    assert store.snapshot()[0].count() == first < valid.count()
+    assert store.resume() is not None and store.resume() is None
+    later, later_keys = store.snapshot()
+    # a snapshot taken before the commit stays as it was
+    assert early.count() == first and early_keys.count() == valid.where("file_name < 'raw/2015-12'").select("key").distinct().count()
+    decoded = dictionary.decode_keys(later, later_keys).select("line_id", "ts_sec", "key")
+    assert spark_rows(decoded) == spark_rows(valid.select("line_id", "ts_sec", "key"))
+    assert store.load(lines).count() == 0
+
+
+def test_batch_older_than_a_committed_one_is_not_committed(spark, tables, tmp_path):
+    lines = read_table(spark, f"{tables}/../sf0.001", "log_lines")
+    store = IncrementalStore(spark, str(tmp_path / "inc"))
+    store.load(lines, stop_before_commit=True)
+    store.load(lines)
+    assert store.resume() is None
+    assert store.snapshot()[0].count() == valid_log(lines).count()
+
+
+def test_answers_between_loads(spark, tables):
+    """Before the commit only committed files count; afterwards all do, each line once."""
+    small = f"{tables}/../sf0.001"
+    lines, requests = read_table(spark, small, "log_lines"), read_table(spark, small, "requests")
+    loaded = read_table(spark, small, "loaded_files").select("file_name")
+    before = serve_requests(valid_log(lines.join(loaded, "file_name", "left_semi")), requests).withColumnRenamed("body", "body_before")
+    after = serve_requests(valid_log(lines), requests).withColumnRenamed("body", "body_after")
+    got = serve_between_loads_job(spark, small)
+    assert spark_rows(got) == spark_rows(after.join(before.drop("error"), "request_id").select(got.columns))
+
+
 def test_extend_dictionary_twice_adds_nothing(spark, tables):
     log = valid_log(read_table(spark, tables, "log_lines"))
     old = read_table(spark, tables, "key_dictionary")
