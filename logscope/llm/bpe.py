@@ -27,7 +27,8 @@ PART = 16
 CACHE = 200_000  # stretches a worker remembers before it forgets those not met lately
 LETTERS = 0x250  # Latin letters end here; they never merge with each other when normalised
 _SPACES = re.compile("[ \n]+")
-_MARKS = ".,!?;:%$&*#"  # never in one token with a letter before them
+_MARKS = ".,!?;:%$&*#"  # never in one token with a letter before them, unless normalising leaves an accent in between
+ALPHABETS = 0x500  # letters of the alphabets up to here are tried one by one
 Tokens = list[tuple[int, int, int]]  # id, start, end
 
 
@@ -43,14 +44,28 @@ class Encoder:
         self._older: dict[str, bytes] = {}
         size = self._library.get_vocab_size(with_added_tokens=True)
         self._names = [self._library.id_to_token(i) for i in range(size)]
+        self._closed = {chr(c) for c in range(65, ALPHABETS) if chr(c).isalpha() and self._normal(chr(c))[-1:].isalpha()}
         self._letters = {c: form for c in range(65, LETTERS) if chr(c).isalpha() and (form := self._form(chr(c)))}
         self._is_plain = re.compile(f"[{''.join(map(chr, self._letters))}]+").fullmatch
+        self._refuse_unless_apart()
+
+    def _refuse_unless_apart(self) -> None:
+        """Raise an error for vocabularies whose tokens depend on white space or on marks after a word."""
+        words = ["a", "Word", "naïve", "ДОМ", "12", "日本", "x-y"]
+        pairs = [(a + end, gap, b) for a, b in zip(words, words[::-1], strict=True) for gap in (" ", "\n", "  \n") for end in ("", ".", "?!")]
+        whole, apart, split = (
+            [e.ids for e in self._library.encode_batch(texts, add_special_tokens=False)]
+            for texts in ([a + gap + b for a, gap, b in pairs], [part for a, _, b in pairs for part in (a, b)], [part for w in words[:4] for part in (w, ".", w + ".")])
+        )
+        if whole != [a + b for a, b in zip(apart[::2], apart[1::2], strict=True)] or any(split[i] + split[i + 1] != split[i + 2] for i in range(0, len(split), 3)):
+            raise ValueError("the vocabulary must encode words between spaces, and marks after them, on their own")
+
+    def _normal(self, text: str) -> str:
+        return self._library.normalizer.normalize_str(text) if self._library.normalizer else text
 
     def _form(self, letter: str) -> str:
         """How the vocabulary spells a letter; empty if it does not become one piece."""
-        if self._library.normalizer:
-            letter = self._library.normalizer.normalize_str(letter)
-        pieces = self._library.pre_tokenizer.pre_tokenize_str(letter)
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(self._normal(letter)) if self._library.pre_tokenizer else []
         return pieces[0][0] if len(pieces) == 1 else ""
 
     def _tokens(self, texts: list[str]) -> list[Tokens]:
@@ -111,7 +126,7 @@ class Encoder:
                 known[word] = older[word]
                 continue
             core = word.rstrip(_MARKS)
-            ends[word] = (core, word[len(core) :]) if core and core[-1].isalpha() and core[-1] < "\u0500" else (word, "")
+            ends[word] = (core, word[len(core) :]) if core and core[-1] in self._closed else (word, "")
         new = {w for pair in ends.values() for w in pair if w not in known}
         plain = {w for w in new if len(w) <= PART and self._is_plain(w)}
         tokenize, letters = self._library.model.tokenize, self._letters
@@ -155,7 +170,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     input columns, then ``n_tokens long``, ``ids binary`` (little-endian unsigned
     32-bit integers) and ``decoded string``; input columns of these names are
     replaced. Null, empty and blank texts have no tokens and decode to an empty
-    text. Special tokens that a text spells out are encoded as such.
+    text. Special tokens that a text spells out are encoded as such. Vocabularies
+    that encode words differently next to spaces or closing marks are refused.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()

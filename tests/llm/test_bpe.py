@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from logscope.llm import bpe
 
@@ -38,6 +38,23 @@ def test_odd_texts_equal_the_library(library):
         assert run.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_strings_of_mixed_scripts_and_marks_equal_the_library(library):
+    """Random short strings, made up for this test; some letters leave an accent behind when they are normalised."""
+    rng = random.Random(11)
+    letters, marks = "aTARıİiŞğéÉẞßΣσДйЇǅŉŰ1日ﬁ한̇", ".,!?;:%$&*#'\"-() \n"
+    texts = ["TARİHİ.", "Mİ?", "İ!", "İ", "Mİ."] + ["".join(rng.choice(letters if rng.random() < 0.7 else marks) for _ in range(rng.randint(1, 12))) for _ in range(30_000)]
+    ids = bpe.Encoder(open(FILE, encoding="utf-8").read()).encode(texts)
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, i, w in zip(texts, ids, want, strict=True) if np.frombuffer(i, "<u4").tolist() != w] == []
+
+
+def test_vocabulary_that_keeps_spaces_is_refused():
+    keeps = Tokenizer(models.BPE({c: i for i, c in enumerate("abWord .\n?!Ġ12")}, []))
+    keeps.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    with pytest.raises(ValueError, match="on their own"):
+        bpe.Encoder(keeps.to_str())
+
+
 def test_table_equals_the_library(spark, data_dir, library):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "n_chars")
     texts = {r.doc_id: r.text for r in docs.collect()}
