@@ -12,6 +12,7 @@ missing marker is decided by the lines around it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARKERS = 1000  # commonest markers told apart; all others count as one
-_MARKER = re.compile(r"^[\s#*<\[(|]*([^\W\d_]{1,16})[\s*|]*[:>\])]+[\s*]*(.*)$", re.S)
+SPEAKER_SHARE = 0.9  # a speaker's marker opens turns of one role in at least this share of its lines
+SPEAKER_TURNS = 0.01  # and at least this share of that role's turns
+_MARKER = re.compile(r"^[\s#*<\[(|]*([^\W\d_]{1,16})[\s*|]*[:>\])]+(?!//)[\s*]*(.*)$", re.S)
 
 
 def split_marker(line: str) -> tuple[str, str]:
@@ -45,12 +47,10 @@ class TranscriptModel:
     moves: np.ndarray
     marker: np.ndarray
     shape: np.ndarray
+    speakers: dict[str, str]  # markers that name a speaker, with the role
 
-    def parse(self, text: str) -> list[tuple[str, str]]:
-        """The turns of a transcript, as ``(role, text)`` without markers."""
-        lines = text.split("\n")
-        if not text.strip() or not self.roles:
-            return []
+    def states(self, lines: list[str]) -> list[int]:
+        """The most likely state of each line."""
         score, back = None, np.zeros((len(lines), len(self.start)), np.int32)
         for i, line in enumerate(lines):
             seen = self.marker[:, self.markers.get(split_marker(line)[0], 1)] + self.shape[:, _shape(line, lines[i - 1] if i else None)]
@@ -64,10 +64,18 @@ class TranscriptModel:
         for i in range(len(lines) - 1, -1, -1):
             path.append(state)
             state = int(back[i, state])
+        return path[::-1]
+
+    def parse(self, text: str) -> list[tuple[str, str]]:
+        """The turns of a transcript, as ``(role, text)``. Only markers that name the turn's speaker are cut off."""
+        lines = text.split("\n")
+        if not text.strip() or not self.roles:
+            return []
         turns: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, reversed(path), strict=True):
+        for line, state in zip(lines, self.states(lines), strict=True):
             if state % 2 == 0 or not turns:
-                turns.append((self.roles[state // 2], [split_marker(line)[1]]))
+                role, (marker, rest) = self.roles[state // 2], split_marker(line)
+                turns.append((role, [rest if self.speakers.get(marker) == role else line]))
             else:
                 turns[-1][1].append(line)
         return [(role, "\n".join(part).strip()) for role, part in turns]
@@ -88,15 +96,16 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.string()), pa.array(b, pa.string()), pa.array(c, pa.string()), pa.array(d, pa.int32())], ["before", "state", "marker", "shape"])
 
 
-def train_transcripts(known: DataFrame, turns_col: str = "turns") -> TranscriptModel:
+def train_transcripts(known: DataFrame, turns_col: str = "turns", markers_kept: int = 1000) -> TranscriptModel:
     """Count over ``turns array<struct<role, text>>``, whose texts are the raw lines with their markers.
 
-    Turns without role are ignored. Only counts of states, shapes and the
-    commonest markers reach the driver.
+    Turns without role are ignored, and repeated transcripts count each time. The
+    ``markers_kept`` commonest markers are told apart and all others count as one;
+    only counts of these, of states and of shapes reach the driver.
     """
     rows = known.select(F.filter(turns_col, lambda t: t["role"].isNotNull()).alias("turns"))
     seen = rows.mapInArrow(_observed, "before string, state string, marker string, shape int")
-    common = seen.where("marker <> ''").groupBy("marker").count().orderBy(F.desc("count"), "marker").limit(MARKERS)
+    common = seen.where("marker <> ''").groupBy("marker").count().orderBy(F.desc("count"), "marker").limit(markers_kept)
     markers = {"": 0} | {r.marker: i + 2 for i, r in enumerate(common.collect())}
     kept = F.when(F.col("marker").isin(list(markers)), F.col("marker")).otherwise("\t")
     counts = seen.groupBy("before", "state", kept.alias("marker"), "shape").count().collect()
@@ -117,8 +126,16 @@ def train_transcripts(known: DataFrame, turns_col: str = "turns") -> TranscriptM
         other[[2 * r, 2 * r + 1]] = False
         moves[other, 2 * r + 1] = 1e-12
         start[2 * r + 1] = 1e-12
+    lines, opened, turns = Counter(), Counter(), Counter()
+    for r in counts:
+        role, later = r.state.split("\t")
+        lines[r.marker] += r["count"]
+        if later == "0":
+            opened[r.marker, role] += r["count"]
+            turns[role] += r["count"]
+    speakers = {m: role for (m, role), n in opened.items() if m in markers and m and n >= SPEAKER_SHARE * lines[m] and n >= SPEAKER_TURNS * turns[role]}
     logs = [np.log(x / x.sum(axis=-1, keepdims=True)) for x in (start, moves, marker, shape)]
-    return TranscriptModel(roles, markers, *logs)
+    return TranscriptModel(roles, markers, *logs, speakers)
 
 
 def _parse(batches: Iterator[pa.RecordBatch], model: TranscriptModel) -> Iterator[pa.RecordBatch]:
@@ -129,7 +146,12 @@ def _parse(batches: Iterator[pa.RecordBatch], model: TranscriptModel) -> Iterato
 
 
 def parse_transcripts(df: DataFrame, model: TranscriptModel, id_col: str = "conv_id", text_col: str = "text") -> DataFrame:
-    """One row per transcript: its id and ``turns array<struct<role, text>>``, without turns for null and blank text."""
+    """One row per transcript: its id and ``turns array<struct<role, text>>``, without turns for null and blank text.
+
+    Other columns are dropped; repeated rows get equal answers; an id column named ``turns`` is an error.
+    """
+    if id_col == "turns":
+        raise ValueError("the id column must not be named turns")
     kind = df.schema[id_col].dataType.simpleString()
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(lambda b: _parse(b, model), f"id {kind}, turns array<struct<role:string,text:string>>").withColumnRenamed("id", id_col)

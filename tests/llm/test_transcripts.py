@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.sql import functions as F
 
-from logscope.llm.transcripts import parse_transcripts, render, train_transcripts
+from logscope.llm.transcripts import _shape, parse_transcripts, render, split_marker, train_transcripts
 
 
 def test_recovers_roles_from_markers_and_order(spark):
@@ -26,3 +29,28 @@ def test_recovers_roles_from_markers_and_order(spark):
     assert [t.role for t in rows[5].turns] == ["user", "assistant"] * 5000
     assert parse_transcripts(out.select("conv_id", "shown").limit(0), model, text_col="shown").count() == 0
     assert train_transcripts(known.limit(0)).parse("Human: hi") == []
+
+
+def test_only_speaker_markers_are_cut(spark):
+    """A short word before a colon is part of what was said, unless it names the speaker of that turn."""
+    talks = [([("user", f"User: Example: show {i}"), ("assistant", f"Bot: note: {i}"), ("user", "no marker here"), ("assistant", "https://a.example/b")],) for i in range(30)]
+    talks += [([("user", "User: hi"), ("assistant", "Bot: hello")],)] * 100
+    model = train_transcripts(spark.createDataFrame(talks, "turns array<struct<role:string,text:string>>"))
+    assert model.speakers == {"user": "user", "bot": "assistant"}
+    for text in ("Example: keep this word", "https://a.b/c", "User: Example: a\nBot: User: was here", "User: a\nBot) Bot: x"):
+        said = " ".join(t for _, t in model.parse(text))
+        assert said.split() == re.sub(r"(?m)^(User|Bot)[:)] ", "", text).split()
+
+
+def test_viterbi_equals_trying_all_paths(spark):
+    talks = [([("user", "Q: a?\nmore"), ("assistant", "A: b\n\nend"), ("user", "ok?")],), ([("assistant", "A: hello"), ("user", "what")],)]
+    model = train_transcripts(spark.createDataFrame(talks, "turns array<struct<role:string,text:string>>"))
+    for text in ("Q: x\ny?\nA: z\nfoo", "hm\n\nA: b?\nQ:", "one", "?\n?\n?\n?"):
+        lines = text.split("\n")
+
+        def score(path):
+            seen = [model.marker[s, model.markers.get(split_marker(x)[0], 1)] + model.shape[s, _shape(x, lines[i - 1] if i else None)] for i, (s, x) in enumerate(zip(path, lines, strict=True))]
+            return model.start[path[0]] + sum(seen) + sum(model.moves[a, b] for a, b in itertools.pairwise(path))
+
+        best = max(map(score, itertools.product(range(4), repeat=len(lines))))
+        assert abs(score(model.states(lines)) - best) < 1e-9
