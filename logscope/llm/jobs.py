@@ -61,7 +61,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = phrase_index.find_contamination(docs, read_table(spark, tables_dir, "benchmark"), window=13)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), phrase_index.is_contaminated().alias("contaminated"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), phrase_index.is_contaminated().alias("contaminated"), "near_ids",
     )
 
 

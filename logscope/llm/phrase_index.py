@@ -59,13 +59,12 @@ def alignments(index: DataFrame, rare: DataFrame) -> DataFrame:
     return agreed.where(F.col("lists") >= F.least(F.lit(2), F.col("length"))).select("row_key", "item", "shift")
 
 
-def proximity_matches(index: DataFrame, places: DataFrame, slack: int = 10, share: float = 0.5, window: int = 13) -> DataFrame:
+def proximity_matches(index: DataFrame, rare: DataFrame, slack: int = 10, share: float = 0.75) -> DataFrame:
     """Items whose rare terms lie close to their places in a document, whatever stands between them.
 
     Returns ``(row_key, item, found long)`` where at least ``share`` of the
     item's rare terms occur with shifts that differ by less than ``2 * slack``.
     """
-    rare = rarest_terms(places, index, window)
     total = rare.groupBy("item").agg(F.count("*").alias("rare"))
     moved = index.join(rare, "term").select("row_key", "item", "place", F.floor((F.col("at") - F.col("place")) / slack).alias("zone"))
     zones = moved.select("row_key", "item", "place", F.explode(F.array("zone", F.col("zone") + 1)).alias("zone")).distinct()
@@ -78,7 +77,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, id_c
 
     An item with fewer words counts as one run; one without words never occurs.
     Returns all input columns, then ``n_words long``, ``n_hit long`` (words inside
-    an occurrence) and ``item_ids array<string>`` (distinct, sorted as text);
+    an occurrence), ``item_ids array<string>`` (distinct, sorted as text) and
+    ``near_ids array<string>`` (items of which at least three quarters of the rare
+    terms stand near their places, whatever was changed or put in between);
     input columns of these names are replaced. Null and empty texts have no
     words. Repeated rows get equal answers, repeated items count once by id, and
     an item without id marks words but is not listed.
@@ -88,29 +89,38 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, id_c
     index = scratch.save("index", build_index(docs, places, id_col, text_col))
     wording = places.groupBy("item").agg(F.first("item_id").cast("string").alias("item_id"), F.expr("transform(array_sort(collect_list(struct(place, word))), x -> x.word)").alias("wording"))
     rare = scratch.save("rare", rarest_terms(places, index, window))
-    found = alignments(index, rare).join(wording, "item")
-    by_doc = scratch.save("alignments", found.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "shift", "wording")).alias("candidates")))
+    # each item's words come once per document, however many places they may stand at
+    shifts = alignments(index, rare).groupBy("row_key", "item").agg(F.collect_list("shift").alias("shifts"))
+    near = proximity_matches(index, rare).join(wording, "item").groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("near"))
+    found = shifts.join(wording, "item").groupBy("row_key").agg(F.collect_list(F.struct("item_id", "shifts", "wording")).alias("candidates"))
+    by_doc = scratch.save("found", found.join(near, "row_key", "full"))
     scratch.drop("index", "places", "rare")
 
-    others = [c for c in docs.columns if c not in ("n_words", "n_hit", "item_ids")]
+    others = [c for c in docs.columns if c not in ("n_words", "n_hit", "item_ids", "near_ids")]
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
     # the candidates grow with the corpus, so they are never broadcast
     joined = rows.join(by_doc.hint("merge"), "row_key", "left")
     text = F.col(f"c{others.index(text_col)}")
     # a generator keeps the split from being repeated for every word compared below
     split = joined.select("*", F.explode(F.array(words_of(text))).alias("words")).drop("row_key")
-    size = f"least({int(window)}, size(c.wording))"
-    runs = f"""filter(sequence(0, size(c.wording) - {size}), s ->
-        c.shift + s >= 0 and slice(words, greatest(c.shift + s, 0) + 1, {size}) = slice(c.wording, s + 1, {size}))"""
-    hits = F.expr(f"transform(candidates, c -> struct(c.item_id as item_id, flatten(transform({runs}, s -> sequence(c.shift + s, c.shift + s + {size} - 1))) as at))")
+    # stretches of equal words from ``shift`` on, as long as a window at least
+    stretch, stretches = "struct<first:int,next:int>", "struct<equal:int,found:array<struct<first:int,next:int>>>"
+    equal = f"""aggregate(sequence(0, size(c.wording)), cast(named_struct('equal', 0, 'found', array()) as {stretches}), (a, i) -> cast(
+        if(coalesce(shift + i >= 0 and get(words, shift + i) = get(c.wording, i), false), named_struct('equal', a.equal + 1, 'found', a.found),
+           named_struct('equal', 0, 'found', if(a.equal >= least({int(window)}, size(c.wording)), concat(a.found, array(named_struct('first', shift + i - a.equal, 'next', shift + i))), a.found)))
+        as {stretches})).found"""
+    hits = F.expr(f"transform(candidates, c -> struct(c.item_id as item_id, flatten(transform(c.shifts, shift -> {equal})) as at))")
     marked = split.select("*", F.explode(F.array(F.when(F.col("candidates").isNotNull(), F.filter(hits, lambda h: F.size(h["at"]) > 0)))).alias("hits"))
-    n_hit = F.coalesce(F.size(F.array_distinct(F.flatten(F.col("hits.at")))), F.lit(0))
-    ids = F.coalesce(F.sort_array(F.array_distinct(F.array_compact(F.col("hits.item_id")))), F.array().cast("array<string>"))
+    # words in any stretch: in order, each stretch adds what lies beyond those before it
+    n_hit = F.expr(f"""aggregate(array_sort(cast(flatten(hits.at) as array<{stretch}>)), named_struct('n', 0, 'upto', 0), (a, s) ->
+        named_struct('n', a.n + greatest(0, s.next - greatest(s.first, a.upto)), 'upto', greatest(a.upto, s.next))).n""")
+    none = F.array().cast("array<string>")
     return marked.select(
         *[F.col(f"c{i}").alias(c) for i, c in enumerate(others)],
         F.size("words").cast("long").alias("n_words"),
-        F.when(F.col("hits").isNull(), 0).otherwise(n_hit).cast("long").alias("n_hit"),
-        ids.alias("item_ids"),
+        F.coalesce(n_hit, F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce(F.sort_array(F.array_distinct(F.array_compact(F.col("hits.item_id")))), none).alias("item_ids"),
+        F.coalesce("near", none).alias("near_ids"),
     )
 
 

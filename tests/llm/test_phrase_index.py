@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from logscope.llm.phrase_index import build_index, find_contamination, item_terms, proximity_matches
+from logscope.llm.phrase_index import build_index, find_contamination, item_terms, proximity_matches, rarest_terms
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FOLD = {c: c + 32 for c in range(65, 91)}
@@ -53,11 +53,21 @@ def test_short_odd_and_overlapping_items(spark):
     assert [(r.n_words, r.n_hit, r.item_ids) for r in out] == expected(texts, items)
 
 
+def test_long_text_that_repeats_an_items_words_everywhere(spark):
+    """A made-up item of two words in turn lies at every second place of a text of the same two words."""
+    items = [(1, "tick tock " * 60), (2, "tick"), (3, "tock tick " * 4 + "boom")]
+    texts = ["tick tock " * 20_000, "tick tock " * 300 + "x " + "tock tick " * 5, "tock " * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = sorted(find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect())
+    assert [(r.n_words, r.n_hit, r.item_ids) for r in out] == expected(texts, items)
+
+
 def test_proximity_and_empty_tables(spark):
     items = spark.createDataFrame([(1, "red green blue black white")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "red x green y y blue z black white"), (2, "white and " + "far " * 60 + "red")], "doc_id long, text string")
     places = item_terms(items)
-    found = proximity_matches(build_index(docs, places), places, share=1.0)
+    index = build_index(docs, places)
+    found = proximity_matches(index, rarest_terms(places, index, 13), share=1.0)
     near = docs.selectExpr("xxhash64(doc_id, text) as row_key", "doc_id").join(found, "row_key")
     assert [(r.doc_id, r.found) for r in near.collect()] == [(1, 2)]
     assert find_contamination(docs.limit(0), items).count() == 0
