@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import approx, dictionary, events, layout, periods, quality, ranges, requests, sessions, sites, suggestions
+from logscope.operators import approx, dictionary, events, layout, periods, quality, ranges, requests, sessions, sites, suggestions, topics
 from logscope.operators.bursts import key_bursts
 from logscope.operators.forecast import hourly_volume_forecast as forecast_hourly_volume
 from logscope.operators.store import read_store, store_count, store_popular, store_requests
@@ -105,6 +105,10 @@ def key_refinements(spark: SparkSession, tables: str, size: int = 5) -> DataFram
     return suggestions.key_refinements(_valid(spark, tables), size)
 
 
+def key_topics(spark: SparkSession, tables: str) -> DataFrame:
+    return topics.key_topics(_valid(spark, tables))
+
+
 def site_traffic(spark: SparkSession, tables: str) -> DataFrame:
     return sites.site_traffic(_valid(spark, tables))
 

@@ -195,6 +195,15 @@ def test_request_table_equals_single_calls(spark, small_log):
     assert served[len(asks) - 2]["error"] == "bad_kind" and served[len(asks) - 1]["error"] == "bad_kind"
 
 
+def test_count_bodies_of_repeated_and_bad_requests(spark, small_log):
+    """Requests with the same question share its answer, and every request gets one row."""
+    asks = [(1, "count", "2015-08", None), (2, "count", "2015-08", 9), (3, "count", "1999", None), (4, "count", "2015-13", None), (5, "popular", "2015-08", 1), (6, "Count", "2015-08", 1)]
+    reqs = spark.createDataFrame(asks, "request_id long, kind string, prefix string, size int")
+    n = ranges.count_keys(small_log, "2015-08").first()[0]
+    body = f'{{"count":{n}}}'
+    assert sorted(map(tuple, requests.count_json(small_log, reqs).collect())) == [(1, body, None), (2, body, None), (3, '{"count":0}', None), (4, None, "bad_prefix")]
+
+
 def test_json_escapes_round_trip(spark):
     # Made-up keys with quotes, backslashes, a tab, a CR and a control character.
     keys = ['say "hi"', "back\\slash", "tab\there", "cr\rhere", "bell\x07", "ünï", ""]

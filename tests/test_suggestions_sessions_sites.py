@@ -11,6 +11,7 @@ from logscope.operators.quality import LINES_PER_BLOCK
 from logscope.operators.sessions import key_sessions
 from logscope.operators.sites import site_traffic
 from logscope.operators.suggestions import key_refinements, spelling_suggestions
+from logscope.operators.topics import key_topics
 from logscope.plans import jobs
 from logscope.sources import valid_log
 from logscope.sources.tables import read_table
@@ -81,6 +82,20 @@ def test_sessions_reach_across_days_and_keep_every_line(spark):
     assert {tuple(r) for r in key_sessions(spark.createDataFrame(rows, "ts_sec long, key string").repartition(7)).collect()} == expected
 
 
+def test_planted_topics_are_found(spark):
+    """Made-up keys take their words from one of four lists; each topic found should stay within one of them."""
+    rng = random.Random(6)
+    lists = [[f"{name}{chr(97 + i)}word" for i in range(12)] for name in ("sail", "bake", "code", "moss")]
+    keys = [(" ".join(rng.sample(rng.choice(lists), 4)),) for _ in range(800)] + [("http%3A%2F%2Fsolo",), ("12 34",), ("",)]
+    rows = key_topics(spark.createDataFrame(keys, "key string"), topics=4, words=8).collect()
+    assert [r.topic for r in rows if r.topic] == [1, 2, 3, 4] and sum(r.hits for r in rows) == len(keys)
+    assert sorted(Counter(w[:4] for w in r.words).most_common(1)[0][1] for r in rows if r.topic)[0] >= 7
+    assert len({r.words[0][:4] for r in rows if r.topic}) == 4
+    (rest,) = key_topics(spark.createDataFrame([("one",), ("two",), ("two",)], "key string")).collect()
+    assert tuple(rest) == (None, [], 2, 3, "two")
+    assert key_topics(spark.createDataFrame([], "key string")).count() == 0
+
+
 @pytest.mark.parametrize("key,site", [
     ("http%3A%2F%2FNews.quill%2Dfeed.test%2Fa", "news.quill-feed.test"),
     ("HTTPS://www.a.example:80/x", "www.a.example"),
