@@ -8,10 +8,10 @@ partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.functions.times import utc_date
+from logscope.functions.times import SECONDS_PER_DAY, utc_date, utc_day_number
 from logscope.operators.ranges import count_keys, popular_keys
 from logscope.sources.events import floor_epoch_seconds
 
@@ -87,3 +87,25 @@ def late_deliveries(events: DataFrame, after_seconds: int = LATE_AFTER_SECONDS)
     return timed.where(lag > after_seconds).select(
         "event_id", "collector", "event_time", "arrived_at", F.floor(lag).cast("long").alias("lag_sec")
     )
+
+
+def report_corrections(events: DataFrame, size: int = 10) -> DataFrame:
+    """Each day's list of most searched keys as published at midnight, against the list once late events had arrived.
+
+    Returns ``day, key, published_rank, final_rank, published_hits, final_hits`` for
+    every key on either list; a rank is null where the key is not on that list. An
+    event counts once, from its first delivery. Both lists come from one
+    aggregation, and only their first ``size`` keys of a day are ever ranked together.
+    """
+    kept = dedup_events(events).where(F.col("event_time").isNotNull() & F.col("key").isNotNull())
+    seconds = floor_epoch_seconds("event_time")
+    in_time = F.unix_micros("arrived_at") < (utc_day_number(seconds) + 1) * SECONDS_PER_DAY * 1_000_000
+    hits = kept.groupBy(utc_date(seconds).alias("day"), "key").agg(F.count_if(in_time).alias("published_hits"), F.count(F.lit(1)).alias("final_hits"))
+    listed = []
+    for name in ("published", "final"):
+        order = Window.partitionBy("day").orderBy(F.desc(f"{name}_hits"), "key")
+        top = hits.where(F.col(f"{name}_hits") > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+        listed.append(top.select("day", "key", "published_hits", "final_hits", F.lit(name).alias("list"), "rank"))
+    both = listed[0].unionByName(listed[1]).groupBy("day", "key", "published_hits", "final_hits")
+    ranks = [F.max(F.when(F.col("list") == name, F.col("rank"))).alias(f"{name}_rank") for name in ("published", "final")]
+    return both.agg(*ranks).select("day", "key", "published_rank", "final_rank", "published_hits", "final_hits")

@@ -274,3 +274,21 @@ __all__ = [
     "popular_by_period",
     "trending_keys",
 ]
+
+
+def key_retention(log: DataFrame, ts: str = "ts_sec", key: str = "key") -> DataFrame:
+    """How many of the keys first searched in one week are searched again in later weeks.
+
+    Returns ``first_week, weeks_later, new_keys, keys, hits, share`` for each pair of
+    weeks with such searches; weeks start on Monday. A key is a row per week that it
+    was searched in, so a key that is searched all the time is no heavy group.
+    """
+    week = F.next_day(F.date_sub(utc_date(F.col(ts)), 7), "Mon")
+    weeks = log.groupBy(F.col(key).alias("key"), week.alias("week")).agg(F.count(F.lit(1)).alias("hits"))
+    since = weeks.withColumn("first_week", F.min("week").over(Window.partitionBy("key")))
+    later = (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    pairs = since.groupBy("first_week", later).agg(F.count(F.lit(1)).alias("keys"), F.sum("hits").alias("hits"))
+    # one row per week of the log from here on
+    new = pairs.where("weeks_later = 0").select("first_week", F.col("keys").alias("new_keys"))
+    shared = pairs.join(new, "first_week").withColumn("share", F.col("keys") / F.col("new_keys"))
+    return shared.select("first_week", "weeks_later", "new_keys", "keys", "hits", "share")

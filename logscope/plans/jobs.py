@@ -269,6 +269,10 @@ def new_keys_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return periods.new_keys_by_day(_valid(spark, tables))
 
 
+def key_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return periods.key_retention(_valid(spark, tables))
+
+
 def distinct_keys_trailing_7d(spark: SparkSession, tables: str) -> DataFrame:
     return periods.distinct_keys_trailing(_valid(spark, tables), 7)
 
@@ -335,6 +339,10 @@ def events_by_collector(spark: SparkSession, tables: str) -> DataFrame:
     return events.events_by_collector(_events(spark, tables))
 
 
+def report_corrections(spark: SparkSession, tables: str, size: int = 10) -> DataFrame:
+    return events.report_corrections(_events(spark, tables), size)
+
+
 def pending_files(spark: SparkSession, tables: str) -> DataFrame:
     return quality.pending_files(_lines(spark, tables), read_table(spark, tables, "loaded_files"))
 

@@ -395,6 +395,28 @@ SELECT collector, clock - clock % 3600 AS hour_start, count(*) AS lines, count(*
        count(*) FILTER (duplicate) / count(*) AS duplicate_rate
 FROM hourly GROUP BY ALL"""
 
+KEY_RETENTION_SQL = f"""WITH {_JUDGED_LINES}, weeks AS (
+  SELECT key, CAST(date_trunc('week', to_timestamp(ts_sec) AT TIME ZONE 'UTC') AS DATE) AS week, count(*) AS hits FROM valid GROUP BY ALL
+), since AS (
+  SELECT *, min(week) OVER (PARTITION BY key) AS first_week FROM weeks
+), cohorts AS (
+  SELECT first_week, CAST((week - first_week) // 7 AS INT) AS weeks_later, count(*) AS keys, CAST(sum(hits) AS BIGINT) AS hits FROM since GROUP BY ALL
+)
+SELECT first_week, weeks_later, max(keys) OVER (PARTITION BY first_week) AS new_keys, keys, hits, keys / max(keys) OVER (PARTITION BY first_week) AS share
+FROM cohorts"""
+
+REPORT_CORRECTIONS_SQL = f"""WITH {_DEDUP}, days AS (
+  SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, key, arrived_at AT TIME ZONE 'UTC' AS arrived FROM dedup
+  WHERE event_time IS NOT NULL AND key IS NOT NULL
+), final AS (
+  SELECT day, key, count(*) AS hits, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, key) AS rank FROM days GROUP BY day, key
+), published AS (
+  SELECT day, key, count(*) AS hits, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, key) AS rank FROM days WHERE arrived < day + 1 GROUP BY day, key
+)
+SELECT day, key, CAST(CASE WHEN p.rank <= 10 THEN p.rank END AS INT) AS published_rank, CAST(CASE WHEN f.rank <= 10 THEN f.rank END AS INT) AS final_rank,
+       coalesce(p.hits, 0) AS published_hits, f.hits AS final_hits
+FROM final f LEFT JOIN published p USING (day, key) WHERE p.rank <= 10 OR f.rank <= 10"""
+
 _PERIOD_STARTS = "unnest(['year', 'month', 'day', 'hour', 'minute', 'second']) AS grain"
 
 _ALL_ANSWERS = f"""hits AS (
@@ -464,6 +486,8 @@ def reference_sql() -> dict[str, str]:
         "merge_stores": MERGE_STORES_SQL,
         "incremental_load": INCREMENTAL_LOAD_SQL,
         "key_sessions": KEY_SESSIONS_SQL,
+        "key_retention": KEY_RETENTION_SQL,
+        "report_corrections": REPORT_CORRECTIONS_SQL,
         "key_refinements": KEY_REFINEMENTS_SQL,
         "site_traffic": SITE_TRAFFIC_SQL,
         "reconcile_log_events": RECONCILE_LOG_EVENTS_SQL,

@@ -195,7 +195,7 @@ def test_log_file_landed_in_parts_keeps_every_line(spark, tmp_path):
     # lines made up for this test; "broken" has no tab and is rejected
     lines = [(i, "raw/a.tsv", b"broken" if i % 3 == 0 else b"2015-08-01 00:00:0%d\tk" % i) for i in range(8)]
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    for part in (lines[:3], lines[3:6], lines[:6], lines[4:]):
+    for part in (lines[:3] * 2, lines[3:6], lines[:6], lines[4:]):  # the first part lands twice at once
         spark.createDataFrame(part, schema).repartition(2).write.mode("append").parquet(landing)
         for job, name in ((stream_jobs.ingest_lines, "lines"), (stream_jobs.reject_monitor, "rejects")):
             job(spark.readStream.schema(schema).parquet(landing), f"{out}/{name}", f"{out}/{name}-state").awaitTermination()
