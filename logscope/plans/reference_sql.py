@@ -320,6 +320,14 @@ SELECT CAST((SELECT coalesce(max(key_id), -1) FROM key_dictionary) + row_number(
 
 LOAD_LOG_SQL = ENCODE_KEYS_SQL
 
+ERASE_SEARCHES_SQL = f"""WITH {_JUDGED_LINES}, dict AS (
+  SELECT row_number() OVER (ORDER BY min(line_id)) - 1 AS key_id, key FROM valid GROUP BY key
+), folded AS (
+  SELECT *, translate(key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS low FROM dict
+)
+SELECT line_id, ts_sec, CAST(key_id AS BIGINT) AS key_id FROM valid JOIN folded USING (key)
+WHERE NOT contains(low, 'spark') AND NOT contains(low, 'lanternpost.example%2f2015')"""
+
 MERGE_STORES_SQL = f"""WITH {_JUDGED_LINES}, covered AS (SELECT DISTINCT ts_sec // 86400 AS d FROM valid)
 SELECT ts_sec, key, 'new' AS origin FROM valid
 UNION ALL
@@ -483,6 +491,7 @@ def reference_sql() -> dict[str, str]:
         "busiest_hours": BUSIEST_HOURS_SQL,
         "extend_dictionary": EXTEND_DICTIONARY_SQL,
         "load_log": LOAD_LOG_SQL,
+        "erase_searches": ERASE_SEARCHES_SQL,
         "merge_stores": MERGE_STORES_SQL,
         "incremental_load": INCREMENTAL_LOAD_SQL,
         "key_sessions": KEY_SESSIONS_SQL,

@@ -52,12 +52,16 @@ class Scratch:
         self._made: dict[str, str] = {}
         self._saved = 0
 
+    def folder(self, name: str) -> str:
+        """A new folder of this run for the caller to write to."""
+        self._made[name] = f"{self._root}/{name}-{self._saved}"
+        self._saved += 1
+        return self._made[name]
+
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new table and return it as read from there."""
-        path = f"{self._root}/{name}-{self._saved}"
-        self._saved += 1
+        path = self.folder(name)
         df.write.option("compression", "zstd").parquet(path)
-        self._made[name] = path
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
