@@ -105,3 +105,13 @@ def test_streamed_requests_are_answered_from_the_store(spark, data_dir, store, t
 def test_far_years_are_real_dates(spark):
     lines = spark.createDataFrame([(0, "f", b"300000-02-29\ta"), (1, "f", b"5881580-01-01\tb")], "line_id long, file_name string, line binary")
     assert [r["ts_sec"] for r in valid_log(lines).collect()] == [parse_prefix("300000-02-29").lbound]
+
+
+def test_joined_tables_are_not_spread_over_needless_partitions(spark, tmp_path):
+    """The optimizer multiplies the sizes of joined tables; a range shuffle of the result goes by its real size."""
+    from logscope.operators.ranking import range_partitions
+
+    spark.range(300_000).selectExpr("id", "uuid() AS key").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    joined = rows.join(rows.withColumnRenamed("key", "other"), "id")
+    assert range_partitions(joined) == int(spark.conf.get("spark.sql.shuffle.partitions"))
