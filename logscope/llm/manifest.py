@@ -109,26 +109,51 @@ def write_log(nodes: DataFrame, largest: int, scratch: Scratch, name: str) -> li
     return parts
 
 
-def _prove(nodes: pa.Table, block: pa.Table) -> pa.Table:
-    """Each leaf of a block with its siblings in the block, then the proof of the block's top node."""
-    own = block.to_pylist()[0]
-    log = [own["log"][i : i + HEX] for i in range(0, len(own["log"]), HEX)]
-    proofs = [siblings(log, own["held"], at % BLOCK) + own["proof"] for at in nodes.column("at").to_pylist()]
-    return nodes.drop_columns(["block"]).append_column("top", pa.array([own["top"]] * len(nodes), pa.string())).append_column("proof", pa.array(proofs, pa.string()))
+def _prove(batches: Iterator[pa.RecordBatch], columns: Sequence[str], trees: int) -> Iterator[pa.RecordBatch]:
+    """``columns`` of each leaf, with its siblings in its block followed by the proof of the block's top node.
 
-
-def read_proofs(nodes: DataFrame, parts: Sequence[DataFrame], above: DataFrame | None = None) -> DataFrame:
+    Rows come block by block, each block's log before its leaves. A digest
+    ``received`` for a leaf is followed up to the top of all ``trees``.
+    """
+    log, held, top, above = [""], 0, "", ""
+    for batch in batches:
+        for part in (batch.slice(i, BLOCK) for i in range(0, batch.num_rows, BLOCK)):
+            leaves, tops, proofs = [], [], []
+            for i, (at, block) in enumerate(zip(part.column("at").to_pylist(), part.column("block_log").to_pylist(), strict=True)):
+                if block is None:
+                    leaves.append(i)
+                    tops.append(top)
+                    proofs.append(siblings(log, held, at % BLOCK) + above)
+                else:
+                    log = [block[k : k + HEX] for k in range(0, len(block), HEX)]
+                    held, top, above = (part.column(c)[i].as_py() for c in ("block_held", "block_top", "block_proof"))
+            found = part.take(pa.array(leaves, pa.int64())).select(columns)
+            made = {"top": tops, "proof": proofs}
+            if "received" in columns:
+                made["folded"] = []
+                for row, proof in zip(found.select(["received", "at", "leaves", "tree"]).to_pylist(), proofs, strict=True):
+                    subroot, rest = fold(row["received"], proof, row["at"], row["leaves"])
+                    made["folded"].append(fold(subroot, rest, row["tree"], trees)[0])
+            yield pa.RecordBatch.from_arrays([*found.columns, *(pa.array(v, pa.string()) for v in made.values())], [*columns, *made])
+
+
+def read_proofs(nodes: DataFrame, parts: Sequence[DataFrame], above: DataFrame | None = None, trees: int = 1) -> DataFrame:
     """``nodes`` (``tree, at`` and more) with ``top``, the digest of their tree, and ``proof``.
 
     A proof holds all siblings from the leaf up to the top, then what ``above(tree, proof)`` has for the tree.
+    Nodes with ``received`` and ``leaves`` also get ``folded``: the digest over all ``trees`` that follows
+    from the received one. One Python step does both, so the long proofs are not handed from worker to worker.
     """
     tops = parts[-1].select("tree", "at", "held", "log", F.col("digest").alias("top"))
     tops = tops.withColumn("proof", F.lit("")) if above is None else tops.join(above, "tree")
     for part in [*reversed(parts[:-1]), None]:
         below = nodes if part is None else part.select("tree", "at", "held", "log")
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in below.schema) + ", top string, proof string"
-        leaves = below.withColumn("block", F.floor(F.col("at") / BLOCK)).groupBy("tree", "block")
-        tops = leaves.cogroup(tops.withColumnRenamed("at", "block").groupBy("tree", "block")).applyInArrow(_prove, schema)
+        made = ["top", "proof", "folded"] if "received" in below.columns else ["top", "proof"]
+        schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in below.schema] + [f"{c} string" for c in made])
+        blocks = tops.select("tree", F.col("at").alias("block"), *[F.col(c).alias(f"block_{c}") for c in ("held", "log", "top", "proof")])
+        both = below.withColumn("block", F.floor(F.col("at") / BLOCK)).unionByName(blocks, allowMissingColumns=True)
+        in_turn = both.repartition("tree", "block").sortWithinPartitions("tree", "block", F.col("block_log").isNull())
+        tops = in_turn.mapInArrow(lambda batches, columns=below.columns: _prove(batches, columns, trees), schema)
     return tops
 
 
@@ -163,16 +188,6 @@ def check_rows(rows: DataFrame, columns: Sequence[str], received: Sequence[str],
     tops = parts[-1].select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), "digest", F.lit(sizes["trees"]).cast("long").alias("leaves"))
     upper = read_proofs(tops, write_log(tops, sizes["trees"], scratch, "upper"))
     root = upper.select("top").first()
-    proved = read_proofs(leaves, parts, upper.select(F.col("at").alias("tree"), "proof"))
-
-    def refold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            folded = []
-            for row in batch.select(["received", "proof", "at", "leaves", "tree"]).to_pylist():
-                subroot, rest = fold(row["received"], row["proof"], row["at"], row["leaves"])
-                folded.append(fold(subroot, rest, row["tree"], sizes["trees"])[0])
-            kept = [batch.column(c) for c in ("id", "leaf", "top", "proof")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(folded, pa.string())], ["id", "leaf", "subroot", "proof", "folded_root"])
-
-    out = proved.mapInArrow(refold, f"id {rows.schema[id_col].dataType.simpleString()}, leaf string, subroot string, proof string, folded_root string")
-    return out.select(F.col("id").alias(id_col), "leaf", "subroot", F.lit(root and root["top"]).cast("string").alias("root"), "proof", "folded_root")
+    proved = read_proofs(leaves, parts, upper.select(F.col("at").alias("tree"), "proof"), sizes["trees"])
+    sealed = F.lit(root and root["top"]).cast("string").alias("root")
+    return proved.select(F.col("id").alias(id_col), "leaf", F.col("top").alias("subroot"), sealed, "proof", F.col("folded").alias("folded_root"))

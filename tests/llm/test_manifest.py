@@ -62,3 +62,13 @@ def test_nodes_stand_where_arithmetic_says(leaves):
 
 def test_empty_table(spark):
     assert check_rows(spark.createDataFrame([], SCHEMA), ["doc_id", "text"], ["doc_id", "back"]).count() == 0
+
+
+def test_proofs_are_read_and_folded_in_one_python_step(spark):
+    """Long proofs handed from one Python worker to another within a task could stop a large job for good."""
+    rows = spark.range(1_100).selectExpr("id AS doc_id", "if(id % 11 = 0, 'de', 'en') AS lang", "cast(id AS string) AS text")
+    checked = check_rows(rows, ["doc_id", "text"], ["doc_id", "text"])
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Repartition")[0].count("InArrow") == 1
+    assert "CoGroups" not in plan
+    assert checked.where("folded_root = root").count() == 1_100
