@@ -100,6 +100,20 @@ def test_toxicity_thresholds_follow_the_shares_of_the_labels(spark, monkeypatch)
     assert {r.toxic: r.n for r in sample.collect()} == {0: 95, 1: 5}
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    # made-up insults; each is in eight documents only, so that a part of the documents does not show them all
+    monkeypatch.setattr(toxicity, "SAMPLE", 100)
+    text = lambda i: " ".join(f"w{(i * 7 + j * j) % 97}" for j in range(20)) + (f" zorgle{i // 16}" if i % 2 else f" kindly{i // 16}") + f" n{i}"
+    rows = spark.createDataFrame([(i, text(i), i % 2, "en") for i in range(1_600)], "doc_id int, text string, toxic int, lang string")
+    labels = rows.select("doc_id", "toxic")
+    docs = toxicity.labelled_sample(rows.drop("toxic"), labels)
+    assert docs.count() == 1_600
+    model = toxicity.train_toxicity(docs)
+    insults = spark.createDataFrame([(k, f"{w}{k} w1 w2", "en") for k in range(100) for w in ("zorgle", "kindly")], "doc_id int, text string, lang string")
+    score = {r.text: r.score for r in toxicity.score_toxicity(insults, model).collect()}
+    assert sum(score[f"zorgle{k} w1 w2"] > score[f"kindly{k} w1 w2"] for k in range(100)) >= 95
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     rows = spark.read.parquet(f"{tables}/documents.parquet").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
