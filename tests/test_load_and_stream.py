@@ -202,3 +202,18 @@ def test_log_file_landed_in_parts_keeps_every_line(spark, tmp_path):
     stored = [r.line_id for r in stream_jobs.read_ingested_lines(spark, f"{out}/lines").collect()]
     assert sorted(stored) == [1, 2, 4, 5, 7]
     assert [(r.n_lines, r.n_files) for r in stream_jobs.read_reject_monitor(spark, f"{out}/rejects").collect()] == [(3, 1)]
+
+
+def test_new_log_files_do_not_read_stored_lines_again(spark, tmp_path, monkeypatch):
+    from logscope.streaming.tables import BatchTables
+
+    # lines made up for this test, one file in each batch
+    landing, out, read = str(tmp_path / "landing"), str(tmp_path / "out"), []
+    for i in range(2):
+        lines = [(i, f"raw/{i}.tsv", b"2015-08-01 00:00:01\tk")]
+        spark.createDataFrame(lines, "line_id long, file_name string, line binary").coalesce(1).write.mode("append").parquet(landing)
+    whole = BatchTables.read
+    monkeypatch.setattr(BatchTables, "read", lambda self, table, *a, **b: read.append(table) or whole(self, table, *a, **b))
+    streams.ingest_lines(sources.log_line_stream(spark, landing), out, str(tmp_path / "cp")).awaitTermination()
+    assert read == ["files", "files"]
+    assert sorted(r.line_id for r in streams.read_ingested_lines(spark, out).collect()) == [0, 1]
