@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from helpers import scan_output_rows, spark_rows
 from pyspark.sql import functions as F
 
 from logscope.functions.parsing import parse_prefix
 from logscope.functions.times import SECONDS_PER_DAY
-from logscope.operators.requests import request_bounds
+from logscope.operators.requests import answer_parts, render_answers, request_bounds
 from logscope.operators.store import covering_days, read_store, store_count, store_popular
 from logscope.plans import jobs
 from logscope.plans.load import IncrementalStore, load_log
@@ -115,3 +117,23 @@ def test_joined_tables_are_not_spread_over_needless_partitions(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "rows"))
     joined = rows.join(rows.withColumnRenamed("key", "other"), "id")
     assert range_partitions(joined) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_requests_for_every_key_share_one_list(spark):
+    """The list is longer than a block of keys that are rendered together, and keeps its order."""
+    asked = spark.createDataFrame([(1, "popular", "2015", -1), (2, "popular", "2015", 9_999), (3, "popular", "2015", 2_500), (4, "popular", "2015", 2)], REQUEST)
+    hits = spark.range(2_500).selectExpr("'year' AS grain", f"{parse_prefix('2015').lbound}L AS lbound", "concat('k', id) AS key", "id + 1 AS hits")
+    requests, lists = answer_parts(request_bounds(asked), body=hits)
+    assert lists.count() == 2
+    bodies = {r["request_id"]: json.loads(r["body"])["queries"] for r in render_answers(requests, lists, "body").collect()}
+    ranked = [{"query": f"k{i}", "count": i + 1} for i in reversed(range(2_500))]
+    assert bodies == {1: ranked, 2: ranked, 3: ranked, 4: ranked[:2]}
+
+
+def test_streamed_answers_hold_a_shared_list_once(spark, store, tmp_path):
+    asked = spark.createDataFrame([(1, "popular", "2015", -1), (2, "popular", "2015", -1)], REQUEST)
+    asked.withColumn("sent_at", F.current_timestamp()).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    answer_requests(request_stream(spark, f"{tmp_path}/landing"), store, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out/lists").count() == 1
+    first, second = read_answers(spark, f"{tmp_path}/out").collect()
+    assert first["body"] == second["body"] != '{"queries":[]}'
