@@ -41,18 +41,23 @@ def spelling_suggestions(log: DataFrame, key: str = "key") -> DataFrame:
     """
     scratch = Scratch(log.sparkSession, "spellings")
     keys = scratch.save("keys", popularity(log, key))
-    rests = f"transform(sequence(1, length(key)), i -> {_print('concat(substr(key, 1, i - 1), substr(key, i + 1))')})"
-    shorter = keys.select("place", F.posexplode(F.expr(rests)).alias("cut", "rest"))
-    whole = keys.select("place", F.lit(-1).alias("cut"), F.expr(_print("key")).alias("rest"))
-    same_rest, same_cut = Window.partitionBy("rest"), Window.partitionBy("rest", "cut")
+    rest = "concat(substr(key, 1, cut - 1), substr(key, cut + 1))"
+    cuts = keys.select("place", "key", F.explode(F.expr("sequence(1, length(key))")).alias("cut"))
+    shorter = cuts.select("place", "cut", F.expr(f"xxhash64({rest})").alias("h1"), F.expr(f"xxhash64('+', {rest})").alias("h2"))
+    whole = keys.select("place", F.lit(-1).alias("cut"), F.expr("xxhash64(key)").alias("h1"), F.expr("xxhash64('+', key)").alias("h2"))
+    same_rest, same_cut = Window.partitionBy("h1", "h2"), Window.partitionBy("h1", "h2", "cut")
     is_whole = F.col("cut") == -1
-    entries = shorter.unionByName(whole).select(
+    # dealt by h1, rows are moved and sorted once for both windows
+    replaced = shorter.unionByName(whole).repartition("h1").withColumn("replaced", F.when(~is_whole, F.min("place").over(same_cut)))
+    entries = replaced.select(
         "place",
-        F.min(F.when(~is_whole, F.col("place"))).over(same_cut).alias("replaced"),
+        "replaced",
         F.min(F.when(is_whole, F.col("place"))).over(same_rest).alias("removed"),
         F.when(is_whole, F.min(F.when(~is_whole, F.col("place"))).over(same_rest)).alias("inserted"),
     )
-    best = entries.groupBy("place").agg(F.min(F.least("replaced", "removed", "inserted")).alias("better")).where("better < place")
+    # most entries have no better key in their group, and go no further
+    found = entries.select("place", F.least("replaced", "removed", "inserted").alias("better")).where("better < place")
+    best = found.groupBy("place").agg(F.min("better").alias("better"))
     suggested = keys.select(F.col("place").alias("better"), F.col("key").alias("suggestion"), F.col("hits").alias("suggestion_hits"))
     named = lookup_join(best.join(keys, "place"), suggested, "better")
     return named.where("suggestion_hits > hits").select("key", "hits", "suggestion", "suggestion_hits")

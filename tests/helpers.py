@@ -51,3 +51,18 @@ def scan_output_rows(df) -> int:
 
     walk(df._jdf.queryExecution().executedPlan())
     return total
+
+
+def moved_rows(df) -> int:
+    """Rows that went through the shuffles of ``df`` when it ran."""
+    df.collect()
+
+    def walk(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan())
+        moved = node.metrics().apply("shuffleRecordsWritten").value() if node.metrics().contains("shuffleRecordsWritten") else 0
+        return moved + sum(walk(node.children().apply(i)) for i in range(node.children().size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())

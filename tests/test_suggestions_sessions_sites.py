@@ -16,6 +16,8 @@ from logscope.plans import jobs
 from logscope.sources import valid_log
 from logscope.sources.tables import read_table
 
+from helpers import moved_rows
+
 
 def one_edit(a: str, b: str) -> bool:
     if abs(len(a) - len(b)) > 1 or a == b:
@@ -54,6 +56,13 @@ def test_spellings_equal_comparing_all_pairs(spark, seed):
     assert {tuple(r) for r in spelling_suggestions(log_of(spark, hits)).collect()} == expected_spellings(hits)
 
 
+def test_spelling_entries_move_once(spark):
+    """Entries without a better key in their group are not moved a second time."""
+    rng = random.Random(5)
+    unlike = Counter({"".join(rng.choice("abcdefgh") for _ in range(30)): 1 for _ in range(300)})
+    assert moved_rows(spelling_suggestions(log_of(spark, unlike))) <= 1.1 * sum(len(k) + 1 for k in unlike)
+
+
 def test_spellings_of_the_odd_log(spark, data_dir):
     hits = Counter(r.key for r in valid_log(read_table(spark, f"{data_dir}/odd", "log_lines")).select("key").collect())
     assert {tuple(r) for r in jobs.spelling_suggestions(spark, f"{data_dir}/odd").collect()} == expected_spellings(hits)
