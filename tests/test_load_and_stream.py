@@ -167,6 +167,17 @@ def test_stream_ingest_and_minute_counts_equal_batch(spark, landed_events, tmp_p
     assert streams.read_ingested_events(spark, out).count() == len(want)
 
 
+def test_a_batch_stores_a_day_in_few_files(spark, tmp_path):
+    at = F.timestamp_seconds(F.lit(1_447_286_400) + F.col("id"))
+    made_up = spark.range(400).select(
+        F.col("id").alias("event_id"), at.alias("event_time"), F.lit("a key").alias("key"), F.lit("c1").alias("collector"), at.alias("arrived_at")
+    )
+    made_up.repartition(1).write.parquet(str(tmp_path / "landing"))
+    streams.ingest_events(sources.event_stream(spark, str(tmp_path / "landing")), str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
+    assert len(list((tmp_path / "out" / "winners").rglob("*.parquet"))) <= streams.FILES_PER_DAY
+    assert streams.read_ingested_events(spark, str(tmp_path / "out")).count() == 400
+
+
 def test_stream_new_keys_and_late_events(spark, landed_events, tmp_path):
     qe, folder = landed_events
     out = str(tmp_path / "out")
